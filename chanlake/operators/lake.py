@@ -24,7 +24,8 @@ MESSAGE_FIELDS = ("message_id", "channel_name", "message_date", "message_text",
 RECORD_COLUMNS = ("message_id", "channel_name", "message_date", "message_text", "has_media", "image_path", "views",
                   "forwards")
 
-_INTEGRAL = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+_NUMBER_TYPE = r"^(FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def json_lake_files(lake_files: DataFrame) -> DataFrame:
@@ -33,104 +34,133 @@ def json_lake_files(lake_files: DataFrame) -> DataFrame:
 
 
 def _field(rec: Column, name: str) -> Column:
+    """The value under a key as a variant: SQL NULL when the key is missing, a variant null when null."""
     return F.variant_get(rec, f"$.{name}", "variant")
 
 
 def _present(v: Column) -> Column:
-    """A key present with a non-null value (a missing key gives SQL NULL, an explicit null a variant null)."""
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def _integer(rec: Column, name: str, sql_type: str):
-    """(typed value, ok) for an integer field: a JSON number with an integral value within range."""
-    v = _field(rec, name)
-    typed = F.try_variant_get(rec, f"$.{name}", sql_type)
-    numeric = F.schema_of_variant(v).rlike(_INTEGRAL)
-    exact = typed.cast("double") == F.try_variant_get(rec, f"$.{name}", "double")
-    ok = ~_present(v) | (numeric & typed.isNotNull() & exact)
-    return typed, ok, v
+def _integer_ok(v: Column, sql_type: str) -> Column:
+    """A present value is an integer in range: a JSON integer, or a number with an integral value."""
+    t = F.schema_of_variant(v)
+    typed = F.try_variant_get(v, "$", sql_type)
+    integral = t.rlike(_INTEGER_TYPE) | (t.rlike(_NUMBER_TYPE)
+                                         & (typed.cast("double") == F.try_variant_get(v, "$", "double")))
+    return ~_present(v) | (integral & typed.isNotNull())
 
 
-def _typed_record(rec: Column) -> Column:
-    """One lake element typed into the message record plus validity flags.
+def _element_checks(rec: Column):
+    """(is_object, bad) for one lake element.
 
-    Missing has_media becomes false and missing views or forwards 0; explicit nulls stay NULL.
     A present non-null value that fails its type marks the element bad: message_id and the counts
-    must be integers in range, has_media a boolean, message_date an ISO 8601 timestamp (an offset
-    converts to UTC; without one the time is UTC).
+    must be integers in range, has_media a boolean, message_date an ISO 8601 timestamp.
     """
-    is_object = F.to_json(rec).startswith("{")
-    message_id, id_ok, _ = _integer(rec, "message_id", "bigint")
-    views, views_ok, views_v = _integer(rec, "views", "int")
-    forwards, fwd_ok, fwd_v = _integer(rec, "forwards", "int")
-    media_v = _field(rec, "has_media")
-    media_ok = ~_present(media_v) | (F.schema_of_variant(media_v) == "BOOLEAN")
-    date_v = _field(rec, "message_date")
-    message_date = F.try_variant_get(rec, "$.message_date", "timestamp")
-    date_ok = ~_present(date_v) | ((F.schema_of_variant(date_v) == "STRING") & message_date.isNotNull())
-    bad = is_object & ~(id_ok & views_ok & fwd_ok & media_ok & date_ok)
-    return F.struct(
-        is_object.alias("is_object"),
-        bad.alias("bad"),
-        message_id.alias("message_id"),
-        F.try_variant_get(rec, "$.channel_name", "string").alias("channel_name"),
-        message_date.alias("message_date"),
-        F.try_variant_get(rec, "$.message_text", "string").alias("message_text"),
-        F.when(media_v.isNull(), F.lit(False)).otherwise(F.try_variant_get(rec, "$.has_media", "boolean"))
-        .alias("has_media"),
-        F.try_variant_get(rec, "$.image_path", "string").alias("image_path"),
-        F.when(views_v.isNull(), F.lit(0)).otherwise(views).alias("views"),
-        F.when(fwd_v.isNull(), F.lit(0)).otherwise(forwards).alias("forwards"),
-        F.to_json(rec).alias("raw_json"),
-    )
+    is_object = F.coalesce(F.schema_of_variant(rec).startswith("OBJECT"), F.lit(False))
+    media = _field(rec, "has_media")
+    date = _field(rec, "message_date")
+    ok = (_integer_ok(_field(rec, "message_id"), "bigint")
+          & _integer_ok(_field(rec, "views"), "int")
+          & _integer_ok(_field(rec, "forwards"), "int")
+          & (~_present(media) | (F.schema_of_variant(media) == "BOOLEAN"))
+          & (~_present(date) | ((F.schema_of_variant(date) == "STRING")
+                                & F.try_variant_get(date, "$", "timestamp").isNotNull())))
+    return is_object, is_object & ~ok
+
+
+def _file_verdict(elements: Column) -> Column:
+    """The reason a file with these elements is rejected, in one pass: 'not_object' wins over 'bad_value'."""
+    def step(acc, e):
+        is_object, bad = _element_checks(e)
+        return (F.when(acc == F.lit(NOT_OBJECT), acc)
+                .when(~is_object, F.lit(NOT_OBJECT))
+                .when(bad, F.lit(BAD_VALUE))
+                .otherwise(acc))
+    return F.aggregate(elements, F.lit(None).cast("string"), step)
 
 
 def typed_lake_files(lake_files: DataFrame) -> DataFrame:
-    """One row per '.json' lake file with its typed elements and its verdict.
+    """One row per '.json' lake file: its parsed elements, their count and the file's verdict.
 
-    Columns: file_path, scrape_date, written_at, records (array of typed elements, NULL when the body
-    is not an array or object), reason (NULL for an accepted file, else the first of 'invalid_json',
-    'not_object', 'bad_value' that applies).
+    Columns: file_path, scrape_date, written_at, elements (array of variants; NULL when the body is not
+    an array or object), n_records, reason (NULL for an accepted file, else the first of
+    'invalid_json', 'not_object', 'bad_value' that applies). The body is parsed once (an object body
+    is read as a one-element array) and the verdict computed inside the file's row, so accepting or
+    rejecting whole files needs no shuffle.
     """
     files = json_lake_files(lake_files)
-    doc = F.try_parse_json(F.col("body"))
     head = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
-    elements = (F.when(head == "[", F.try_variant_get(doc, "$", "array<variant>"))
-                .when(head == "{", F.array(doc)))
-    typed = files.select(
-        "file_path", "scrape_date", "written_at",
-        doc.isNull().alias("_invalid"),
-        F.transform(elements, _typed_record).alias("records"),
-    )
-    reason = (F.when(F.col("_invalid"), F.lit(INVALID_JSON))
-              .when(F.col("records").isNull(), F.lit(NOT_OBJECT))
-              .when(F.exists("records", lambda r: ~r["is_object"]), F.lit(NOT_OBJECT))
-              .when(F.exists("records", lambda r: r["bad"]), F.lit(BAD_VALUE)))
-    return typed.select("file_path", "scrape_date", "written_at", "records", reason.alias("reason"))
+    text = F.when(head == "{", F.concat(F.lit("["), F.col("body"), F.lit("]"))).otherwise(F.col("body"))
+    parsed = files.select("file_path", "scrape_date", "written_at", "body",
+                          F.try_variant_get(F.try_parse_json(text), "$", "array<variant>").alias("elements"))
+    reason = (F.when(F.col("elements").isNull(),
+                     F.when(F.try_parse_json(F.col("body")).isNull(), F.lit(INVALID_JSON))
+                     .otherwise(F.lit(NOT_OBJECT)))
+              .otherwise(_file_verdict(F.col("elements"))))
+    return parsed.select("file_path", "scrape_date", "written_at", "elements",
+                         F.coalesce(F.size("elements"), F.lit(0)).cast("long").alias("n_records"),
+                         reason.alias("reason"))
 
 
 def rejected_files(typed_files: DataFrame) -> DataFrame:
-    """Files a load rejects whole, with the reason."""
-    return typed_files.where(F.col("reason").isNotNull()).select("file_path", "reason")
+    """Files a load rejects whole, with the reason.
+
+    The reason is emitted by a generator gated on the verdict rather than by a filter, so the
+    verdict is not re-derived (and the file re-parsed) for the filter.
+    """
+    gate = F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))
+    return typed_files.select("file_path", F.explode(gate).alias("reason"))
+
+
+def accepted_file_sizes(typed_files: DataFrame) -> DataFrame:
+    """(file_path, records) of accepted files, gated like `rejected_files`."""
+    gate = F.when(F.col("reason").isNull(), F.array(F.col("n_records")))
+    return typed_files.select("file_path", F.explode(gate).alias("records"))
+
+
+def typed_record_columns(rec: Column) -> list:
+    """The message record typed from one element (valid elements only; others get NULLs).
+
+    Missing has_media becomes false and missing views or forwards 0; explicit nulls stay NULL.
+    Offsets of message_date convert to UTC; a time without offset is UTC.
+    """
+    is_object, bad = _element_checks(rec)
+    valid = is_object & ~bad
+    media = _field(rec, "has_media")
+    views = _field(rec, "views")
+    forwards = _field(rec, "forwards")
+    cols = {
+        "message_id": F.try_variant_get(rec, "$.message_id", "bigint"),
+        "channel_name": F.try_variant_get(rec, "$.channel_name", "string"),
+        "message_date": F.try_variant_get(rec, "$.message_date", "timestamp"),
+        "message_text": F.try_variant_get(rec, "$.message_text", "string"),
+        "has_media": F.when(media.isNull(), F.lit(False)).otherwise(F.try_variant_get(media, "$", "boolean")),
+        "image_path": F.try_variant_get(rec, "$.image_path", "string"),
+        "views": F.when(views.isNull(), F.lit(0)).otherwise(F.try_variant_get(views, "$", "int")),
+        "forwards": F.when(forwards.isNull(), F.lit(0)).otherwise(F.try_variant_get(forwards, "$", "int")),
+    }
+    out = [F.when(valid, cols[c]).alias(c) for c in RECORD_COLUMNS]
+    out.append(F.when(valid, F.to_json(rec)).alias("raw_json"))
+    out.append(valid.alias("is_valid"))
+    return out
 
 
 def lake_records(typed_files: DataFrame, accepted_only: bool = False) -> DataFrame:
     """One row per element of an array body or per object body, position 0-based, text untrimmed.
 
     An element that is not an object or holds a value failing its type has NULL typed fields and
-    is_valid false. With accepted_only, elements of rejected files are left out.
+    is_valid false. With accepted_only, elements of rejected files are not generated at all (the
+    verdict gates the generator, so the file's JSON is parsed once).
     """
-    files = typed_files.where(F.col("records").isNotNull())
+    elements = F.col("elements")
     if accepted_only:
-        files = files.where(F.col("reason").isNull())
-    exploded = files.select(
+        elements = F.when(F.col("reason").isNull(), elements)
+    exploded = typed_files.select(
         F.col("file_path").alias("source_file"), "scrape_date", "written_at",
-        F.posexplode("records").alias("source_pos", "r"))
-    valid = F.col("r.is_object") & ~F.col("r.bad")
-    typed_cols = [F.when(valid, F.col(f"r.{c}")).alias(c) for c in RECORD_COLUMNS]
-    return exploded.select(
-        "source_file", F.col("source_pos").cast("int").alias("source_pos"), "scrape_date", "written_at",
-        *typed_cols, F.when(valid, F.col("r.raw_json")).alias("raw_json"), valid.alias("is_valid"))
+        F.posexplode(elements).alias("source_pos", "r"))
+    return exploded.select("source_file", F.col("source_pos").cast("int").alias("source_pos"), "scrape_date",
+                           "written_at", *typed_record_columns(F.col("r")))
 
 
 def first_landings(records: DataFrame, order_cols=("source_file", "source_pos")) -> DataFrame:
@@ -183,15 +213,14 @@ def load_report(typed_files: DataFrame, inserted: DataFrame) -> DataFrame:
     aggregation keeps the shuffle to one row per file and partition). The total row is one more
     aggregate over the file rows and one marker row per rejected file.
     """
-    accepted = typed_files.where(F.col("reason").isNull()).select(
-        "file_path", F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("records"))
+    accepted = accepted_file_sizes(typed_files)
     per_file_inserted = inserted.groupBy(F.col("source_file").alias("file_path")).agg(
         F.count(F.lit(1)).alias("inserted"))
     files = (accepted.join(per_file_inserted, "file_path", "left")
              .select("file_path", "records", F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"))
              .withColumn("skipped", F.col("records") - F.col("inserted"))
              .withColumn("rejected_files", F.lit(0).cast("long")))
-    rejected = typed_files.where(F.col("reason").isNotNull()).select(
+    rejected = rejected_files(typed_files).select(
         "file_path", *[F.lit(0).cast("long").alias(c) for c in ("records", "inserted", "skipped")],
         F.lit(1).cast("long").alias("rejected_files"))
     totals = files.unionByName(rejected).agg(

@@ -8,7 +8,7 @@ from chanlake.operators import detections as det
 from chanlake.operators import lake
 from chanlake.operators.staging import stage_messages
 from chanlake.session import use_utc
-from chanlake.sources.tables import read_table
+from chanlake.sources.tables import read_table, spread
 
 # The run clock of the sample tables: staging cut-off, load time and detection load time.
 # Live runs pass the current time instead.
@@ -17,7 +17,7 @@ DEFAULT_RUN_TIME = "2026-01-01 00:00:00"
 
 def lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "lake_files")
+    return spread(read_table(spark, tables_dir, "lake_files"))
 
 
 def typed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

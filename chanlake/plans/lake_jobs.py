@@ -117,22 +117,22 @@ def approx_channel_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01
 def lake_daily_landing_stats(spark: SparkSession, tables_dir: str, late_days: int = 7) -> DataFrame:
     """Per scrape day: files, rejected files, records, records landed late and files written late.
 
-    Everything is counted inside each file's row, then summed per day: one partial aggregation.
+    One pass: each file yields its accepted records, or a single empty row when it is rejected or
+    has none, so every file has exactly one first row to count; then one partial aggregation per day.
     """
     typed = typed_files(spark, tables_dir)
-    accepted = F.col("reason").isNull()
-    n_records = F.coalesce(F.size("records"), F.lit(0))
-    late = F.size(F.filter("records", lambda r: r["message_date"].isNotNull()
-                           & (F.datediff(F.col("scrape_date"), F.to_date(r["message_date"])) > late_days)))
-    per_file = typed.select(
-        "scrape_date",
-        F.when(~accepted, 1).otherwise(0).alias("rejected"),
-        F.when(accepted, n_records).otherwise(0).alias("records_n"),
-        F.when(accepted, F.coalesce(late, F.lit(0))).otherwise(0).alias("late_n"),
-        F.when(F.to_date("written_at") > F.col("scrape_date"), 1).otherwise(0).alias("late_written"))
-    return per_file.groupBy("scrape_date").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("rejected").cast("long").alias("rejected_files"),
-        F.sum("records_n").cast("long").alias("records"),
-        F.sum("late_n").cast("long").alias("late_records"),
-        F.sum("late_written").cast("long").alias("late_written_files"))
+    rows = typed.select(
+        "file_path", "scrape_date", "written_at", "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("elements"))).alias("pos", "r"))
+    rows = rows.select("scrape_date", "written_at", "reason", "pos",
+                       lake.typed_record_columns(F.col("r"))[2].alias("message_date"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    is_record = F.col("pos").isNotNull()
+    late = is_record & F.col("message_date").isNotNull() & (
+        F.datediff(F.col("scrape_date"), F.to_date("message_date")) > late_days)
+    return rows.groupBy("scrape_date").agg(
+        F.count_if(first).alias("files"),
+        F.count_if(first & F.col("reason").isNotNull()).alias("rejected_files"),
+        F.count_if(is_record).alias("records"),
+        F.count_if(late).alias("late_records"),
+        F.count_if(first & (F.to_date("written_at") > F.col("scrape_date"))).alias("late_written_files"))

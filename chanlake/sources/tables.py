@@ -10,3 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet`; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a table that arrives in fewer partitions than the session has cores.
+
+    CPU-heavy per-row work (parsing whole JSON files) then uses every core. A table read from many
+    files already has enough scan partitions and is returned unchanged, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
