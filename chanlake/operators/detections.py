@@ -31,6 +31,10 @@ def scan_images(image_files: DataFrame) -> DataFrame:
         "length", "modification_time")
 
 
+def is_detector_image_col(path_col: str = "path") -> Column:
+    return is_detector_image(F.col(path_col))
+
+
 def kept_boxes(boxes: Column, threshold: float = CONFIDENCE_THRESHOLD) -> Column:
     """Boxes at or above the threshold, compared on the given double (single-precision 0.35 fails)."""
     return F.filter(F.coalesce(boxes, F.array()), lambda b: b["confidence"] >= F.lit(threshold))

@@ -24,6 +24,11 @@ def top_terms(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFram
     return reports.top_terms(_facts(spark, tables_dir), limit)
 
 
+def approx_top_terms(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """Top terms estimated in one pass with bounded memory per task."""
+    return reports.approx_top_terms(_facts(spark, tables_dir), limit)
+
+
 def top_terms_per_channel(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Most mentioned terms within each channel."""
     return reports.top_terms_per_group(_facts(spark, tables_dir), ["channel_name"], k)
