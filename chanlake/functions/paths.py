@@ -42,6 +42,13 @@ def channel_from_path(path: Column) -> Column:
     return F.when((pos > 0) & (pos < F.size(segs)), F.try_element_at(segs, (pos + 1).cast("int")))
 
 
+def channel_folder_from_path(path: Column) -> Column:
+    """The folder right after the first 'images' component; NULL for files directly under 'images/'."""
+    segs = path_segments(path)
+    pos = F.array_position(segs, "images")
+    return F.when((pos > 0) & (pos + 1 < F.size(segs)), F.try_element_at(segs, (pos + 1).cast("int")))
+
+
 def is_detector_image(path: Column) -> Column:
     """Whether the detector is given this file: a lower-case jpg, jpeg, png or webp extension."""
     cond = F.lit(False)

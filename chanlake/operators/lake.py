@@ -201,9 +201,9 @@ RAW_MESSAGE_COLUMNS = ("message_id", "channel_name", "message_date", "message_te
 
 
 def raw_message_rows(inserted: DataFrame, loaded_at) -> DataFrame:
-    """Shape inserted records as raw message rows stamped with `loaded_at`."""
-    return inserted.select(*[c for c in RAW_MESSAGE_COLUMNS if c != "loaded_at"],
-                           F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    """Shape inserted records as raw message rows stamped with `loaded_at` (raw_json when present)."""
+    cols = [c for c in RAW_MESSAGE_COLUMNS if c != "loaded_at" and (c != "raw_json" or c in inserted.columns)]
+    return inserted.select(*cols, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 
 def load_report(typed_files: DataFrame, inserted: DataFrame) -> DataFrame:

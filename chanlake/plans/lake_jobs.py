@@ -83,7 +83,7 @@ def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_
 
 def source_rule_violations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """Raw message rows that staging drops or repairs, naming every broken rule."""
-    return rule_violations(raw_messages(spark, tables_dir), as_of)
+    return rule_violations(raw_messages(spark, tables_dir, with_json=False), as_of)
 
 
 def _valid_keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ scan AS (
            channel_name, length, modification_time
     FROM parsed WHERE scannable
 )
-SELECT channel_name, count(*)::BIGINT AS files, sum(length)::BIGINT AS bytes,
+SELECT CASE WHEN list_position(segs, 'images') IS NOT NULL AND list_position(segs, 'images') + 1 < len(segs)
+            THEN segs[list_position(segs, 'images') + 1] END AS channel_name,
+       count(*)::BIGINT AS files, sum(length)::BIGINT AS bytes,
        count(*) FILTER (WHERE scannable)::BIGINT AS scannable, count(*) FILTER (WHERE length = 0)::BIGINT AS empty,
        (count(*) - count(*) FILTER (WHERE scannable))::BIGINT AS skipped
-FROM parsed GROUP BY channel_name
+FROM parsed GROUP BY 1

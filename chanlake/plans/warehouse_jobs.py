@@ -34,8 +34,8 @@ def build_dim_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME
 
 def _warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, label: str = "warehouse") -> dict:
     out_dir = new_run_folder(spark, label)
-    return build_warehouse(spark, raw_messages(spark, tables_dir), raw_detections(spark, tables_dir), out_dir,
-                           as_of)
+    return build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False),
+                           raw_detections(spark, tables_dir), out_dir, as_of)
 
 
 def build_fct_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -62,7 +62,7 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME)
 
 def unique_violations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """Repeated values in the dimensions' unique columns and in the raw message key."""
-    raw = raw_messages(spark, tables_dir)
+    raw = raw_messages(spark, tables_dir, with_json=False)
     staged = staged_messages(spark, tables_dir, as_of)
     channels = marts.dim_channels(staged)
     dates = marts.dim_dates(staged)
