@@ -1,6 +1,6 @@
 -- Detector output to raw detection rows, as CTEs.
 det_runs AS (
-    SELECT image_path, processed_at,
+    SELECT image_path, processed_at AT TIME ZONE 'UTC' AS processed_at,
            list_filter(coalesce(boxes, []), lambda b: b.confidence >= 0.35) AS kept
     FROM detector_results
     WHERE error IS NULL

@@ -6,7 +6,7 @@ runs AS (
     FROM detector_results GROUP BY 1
 ),
 rows_ AS (
-    SELECT (processed_at AT TIME ZONE 'UTC')::DATE AS run_date, count(*)::BIGINT AS detection_rows,
+    SELECT processed_at::DATE AS run_date, count(*)::BIGINT AS detection_rows,
            count(*) FILTER (WHERE image_category = 'promotional')::BIGINT AS promotional,
            count(*) FILTER (WHERE image_category = 'product_display')::BIGINT AS product_display,
            count(*) FILTER (WHERE image_category = 'lifestyle')::BIGINT AS lifestyle,

@@ -1,6 +1,6 @@
 WITH
 segs AS (
-    SELECT path, length, modification_time,
+    SELECT path, length, modification_time AT TIME ZONE 'UTC' AS modification_time,
            list_filter(string_split(path, '/'), lambda s: s <> '' AND s <> '.') AS segs
     FROM image_files
 ),

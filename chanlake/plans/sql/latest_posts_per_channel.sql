@@ -12,7 +12,8 @@ latest AS (
     FROM channel_posts p WHERE p.channel IN (SELECT channel FROM listed)
 ),
 ranked AS (
-    SELECT post_id, channel, posted_at, text, photo, downloaded, views, forwards, fetched_at,
+    SELECT post_id, channel, posted_at AT TIME ZONE 'UTC' AS posted_at, text, photo, downloaded, views, forwards,
+           fetched_at AT TIME ZONE 'UTC' AS fetched_at,
            row_number() OVER (PARTITION BY channel ORDER BY post_id DESC)::INTEGER AS rank
     FROM latest WHERE rn = 1
 )

@@ -153,3 +153,24 @@ def test_detect_objects_isolates_failures(spark):
     assert default["i/a/1.jpg"] is None and default["i/a/2.jpg"] and default["i/a/3.jpg"]
     rows = det.detection_rows(detect_objects(images, _stub_factory, RUN))
     assert rows.count() == 2
+
+
+def test_read_export_lines_numbers_lines_per_file(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "exports")
+    os.makedirs(folder)
+    # Made-up export files for the test; the big one spans several input splits.
+    big = [dcsv.CSV_HEADER] + [f"a/{i}.jpg,{i},ch,cup,0.5,other,1,2025-01-01T00:00:00" for i in range(40000)]
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(big) + "\n")
+    with open(os.path.join(folder, "small.csv"), "w", encoding="utf-8") as fh:
+        fh.write(dcsv.CSV_HEADER + "\n\"x, y.jpg\",,,,,,,\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        lines = dcsv.read_export_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {}
+    for r in lines:
+        got.setdefault(r.file_name.split("/")[-1], {})[r.line_no] = r.line
+    assert got["big.csv"] == {i + 1: line for i, line in enumerate(big)}
+    assert got["small.csv"] == {1: dcsv.CSV_HEADER, 2: '"x, y.jpg",,,,,,,'}
