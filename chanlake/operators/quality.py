@@ -45,6 +45,23 @@ def relationship_violations(child: DataFrame, columns, parent: DataFrame, parent
     return child.where(present).join(keys, cols, "left_anti")
 
 
+def check_column_rules(df: DataFrame, not_null=(), accepted_values: dict | None = None,
+                       predicates: dict | None = None, keep=()) -> DataFrame:
+    """Rows breaking any row-level rule, with the names of every rule they break, in one scan.
+
+    Rules: `not_null` columns ('<column>_not_null'), `accepted_values` {column: values} for non-null
+    values outside the list ('<column>_accepted_values'), and `predicates` {name: violation condition}.
+    `keep` names the columns to return beside `failed_rules`.
+    """
+    checks = [(f"{c}_not_null", F.col(c).isNull()) for c in not_null]
+    checks += [(f"{c}_accepted_values", F.col(c).isNotNull() & ~F.col(c).isin(list(v)))
+               for c, v in (accepted_values or {}).items()]
+    checks += [(name, cond) for name, cond in (predicates or {}).items()]
+    names = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
+                     lambda x: x.isNotNull())
+    return df.select(*keep, names.alias("failed_rules")).where(F.size("failed_rules") > 0)
+
+
 def _row(df: DataFrame, table: str, column: str, test: str, failures: Column) -> DataFrame:
     return df.agg(failures.cast("long").alias("failures")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
