@@ -25,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "chanlake", shuffle
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Photos travel to the detector in Arrow batches; keep a batch to a few tens of MB.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
