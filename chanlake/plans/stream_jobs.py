@@ -69,17 +69,6 @@ def stream_top_terms(spark: SparkSession, tables_dir: str, limit: int = 10, as_o
     return spark.read.parquet(out).orderBy(F.col("mention_count").desc(), F.col("term").asc()).limit(limit)
 
 
-def detect_objects(spark: SparkSession, tables_dir: str, detector_factory=container_check_factory,
-                   processed_at=DEFAULT_RUN_TIME) -> DataFrame:
-    """Run the detector over every stored photo the detector accepts, in parallel."""
-    use_utc(spark)
-    files = read_table(spark, tables_dir, "image_files")
-    images = files.select(F.col("path").alias("image_path"), "content").join(
-        det.scan_images(files.select("path", "length", "modification_time")).select("image_path"),
-        "image_path", "left_semi")
-    return run_detector(images, detector_factory, processed_at)
-
-
 class EnrichBatch:
     """One micro-batch of newly stored photos: detect, flatten and append rows for unseen images."""
 
