@@ -12,6 +12,7 @@ from chanlake.operators import lake
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
+from chanlake.sources.tables import path_exists
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def lake_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.load_report(typed, inserted)
 
 
-def ingest_lake(spark: SparkSession, lake: DataFrame, table_path: str, loaded_at, run_id: str,
+def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loaded_at, run_id: str,
                 run_dir: str) -> dict:
     """Load lake files into the raw message table at `table_path` (Parquet, one partition per load).
 
@@ -42,20 +43,18 @@ def ingest_lake(spark: SparkSession, lake: DataFrame, table_path: str, loaded_at
     Rejected files and the load report are written beside the run.
     Returns the written DataFrames, read back.
     """
-    from chanlake.operators.lake import (lake_records, load_report, new_messages, raw_message_rows,
-                                         rejected_files, typed_lake_files)
-    typed = typed_lake_files(lake).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = lake.typed_lake_files(lake_files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         existing = None
-        if _exists(spark, table_path):
+        if path_exists(spark, table_path):
             existing = (spark.read.parquet(table_path).where(F.col("load_id") != run_id)
                         .select("message_id", "channel_name"))
-        inserted = new_messages(lake_records(typed, accepted_only=True), existing)
-        rows = raw_message_rows(inserted, loaded_at)
+        inserted = lake.new_messages(lake.lake_records(typed, accepted_only=True), existing)
+        rows = lake.raw_message_rows(inserted, loaded_at)
         rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={run_id}"))
         written = spark.read.parquet(os.path.join(table_path, f"load_id={run_id}"))
-        rejected_files(typed).write.mode("overwrite").parquet(os.path.join(run_dir, "rejected_files"))
-        load_report(typed, written).write.mode("overwrite").parquet(os.path.join(run_dir, "load_report"))
+        lake.rejected_files(typed).write.mode("overwrite").parquet(os.path.join(run_dir, "rejected_files"))
+        lake.load_report(typed, written).write.mode("overwrite").parquet(os.path.join(run_dir, "load_report"))
     finally:
         typed.unpersist()
     return {
@@ -66,18 +65,11 @@ def ingest_lake(spark: SparkSession, lake: DataFrame, table_path: str, loaded_at
     }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
     """Load every landed lake file into a new raw message table; return the stored rows."""
     run_dir = new_run_folder(spark, "ingest")
-    out = ingest_lake(spark, lake_files(spark, tables_dir), os.path.join(run_dir, "raw_messages"), loaded_at,
-                      "run1", run_dir)
+    out = ingest_lake(spark, lake_files(spark, tables_dir), os.path.join(run_dir, "raw_messages"),
+                      loaded_at, "run1", run_dir)
     return out["table"].select(*lake.RAW_MESSAGE_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from chanlake.operators import detections as det
 from chanlake.operators.inference import container_check_factory, detect_objects as run_detector
 from chanlake.plans.common import DEFAULT_RUN_TIME
 from chanlake.session import new_run_folder, use_utc
-from chanlake.sources.tables import read_table
+from chanlake.sources.tables import path_exists
 from chanlake.streaming import ingest as S
 
 IMAGE_LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -81,7 +81,7 @@ class EnrichBatch:
         spark = batch.sparkSession
         run_id = f"{batch_id:010d}"
         images = batch.where(det.is_detector_image_col()).select(F.col("path").alias("image_path"), "content")
-        if S._exists(spark, self.table_path):
+        if path_exists(spark, self.table_path):
             seen = (spark.read.parquet(self.table_path).where(F.col("run_id") != run_id)
                     .select("image_path").distinct())
             images = images.join(seen, "image_path", "left_anti")

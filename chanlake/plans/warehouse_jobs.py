@@ -15,6 +15,7 @@ from chanlake.plans.common import (DEFAULT_RUN_TIME, detector_results, lake_file
 from chanlake.plans.lake_jobs import ingest_lake
 from chanlake.plans.warehouse import build_warehouse, mart_sizes
 from chanlake.session import new_run_folder
+from chanlake.sources.tables import path_exists
 
 
 def build_staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -92,8 +93,7 @@ def append_new_detections(spark: SparkSession, results: DataFrame, table_path: s
     Detection rows are never deduplicated (equal boxes are legitimate); only images already stored
     are skipped, so a rerun does not duplicate them. Returns the rows this run stored.
     """
-    from chanlake.plans.lake_jobs import _exists
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         seen = spark.read.parquet(table_path).where(F.col("run_id") != run_id).select("image_path").distinct()
         results = results.join(seen, "image_path", "left_anti")
     rows = raw_detection_rows(detection_rows(results), loaded_at)

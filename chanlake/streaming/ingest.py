@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chanlake.functions.text import STOP_WORDS, is_stop_word, terms
 from chanlake.operators import lake
 from chanlake.operators.staging import stage_messages
+from chanlake.sources.tables import is_file, path_exists
 
 LAKE_LISTING_SCHEMA = "file_path string, scrape_date date, written_at timestamp, body string"
 RAW_TABLE_SCHEMA = ("message_id bigint, channel_name string, message_date timestamp, message_text string, "
@@ -26,7 +27,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_trigge
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         # The file source lists folders or globs; one file is read through a glob matching just it.
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
@@ -37,19 +38,6 @@ def lake_listing_stream(spark: SparkSession, path: str, files_per_trigger: int |
     return parquet_stream(spark, path, LAKE_LISTING_SCHEMA, files_per_trigger)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 class LakeIngestBatch:
     """The work of one micro-batch: load its files against the raw table stored so far.
 
@@ -69,7 +57,7 @@ class LakeIngestBatch:
         typed = lake.typed_lake_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             existing = None
-            if _exists(spark, self.table_path):
+            if path_exists(spark, self.table_path):
                 existing = (spark.read.schema(RAW_TABLE_SCHEMA).parquet(self.table_path)
                             .where(F.col("load_id") != load_id).select("message_id", "channel_name"))
             records = lake.lake_records(typed, accepted_only=True)
