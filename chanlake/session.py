@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "chanlake", shuffle
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Photos travel to the detector in Arrow batches; keep a batch to a few tens of MB.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+        # Streaming state (counters per channel and day, per term) lives in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
