@@ -310,3 +310,13 @@ def approx_top_terms(facts: DataFrame, limit: int = 10, capacity: int = 2000, st
     partial = tokens.mapInPandas(summarize, "term string, n long")
     counts = partial.groupBy("term").agg(F.sum("n").cast("long").alias("mention_count"))
     return counts.orderBy(F.col("mention_count").desc(), F.col("term").asc()).limit(limit)
+
+
+def channel_engagement_weekly(facts: DataFrame) -> DataFrame:
+    """Per channel and ISO week: posts and mean views and forwards, to follow which channels gain reach."""
+    d = _day(facts)
+    return facts.groupBy(
+        "channel_name", D.iso_year(d).alias("iso_year"), F.weekofyear(d).cast("int").alias("iso_week"),
+    ).agg(F.count(F.lit(1)).alias("messages"),
+          F.avg(F.col("views").cast("double")).alias("avg_views"),
+          F.avg(F.col("forwards").cast("double")).alias("avg_forwards"))

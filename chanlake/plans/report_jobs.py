@@ -88,6 +88,11 @@ def channel_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.channel_weekly_activity(_facts(spark, tables_dir))
 
 
+def channel_engagement_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean views and forwards per channel."""
+    return reports.channel_engagement_weekly(_facts(spark, tables_dir))
+
+
 def channel_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.channel_monthly_activity(_facts(spark, tables_dir))
 
