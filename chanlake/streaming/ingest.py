@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chanlake.functions.text import STOP_WORDS, is_stop_word, terms
 from chanlake.operators import lake
 from chanlake.operators.staging import stage_messages
+from chanlake.sources.lake import lake_file_rows
 from chanlake.sources.tables import is_file, path_exists
 
 LAKE_LISTING_SCHEMA = "file_path string, scrape_date date, written_at timestamp, body string"
@@ -33,6 +34,21 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_trigge
     return reader.parquet(path)
 
 
+def lake_directory_stream(spark: SparkSession, root: str, json_lines: bool = False,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Stream '*.json' files landing anywhere under `root` as lake listing rows, whole file per row.
+
+    The file source picks up new files in modification-time order and remembers processed files in
+    the checkpoint; a file rewritten in place under the same name is not picked up again (load such
+    lakes with the batch load).
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return lake_file_rows(reader.load(root), json_lines)
+
+
 def lake_listing_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream lake file rows (file_path, scrape_date, written_at, body) from Parquet files landing in `path`."""
     return parquet_stream(spark, path, LAKE_LISTING_SCHEMA, files_per_trigger)

@@ -83,3 +83,24 @@ def test_stream_equals_batch_across_batches_and_restart(spark, tmp_dir):
     S.start_term_counts(spark, table, terms_out, os.path.join(tmp_dir, "ckpt-terms"), AS_OF).awaitTermination()
     top = spark.read.parquet(terms_out).orderBy(F.col("mention_count").desc(), "term").limit(10)
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_terms(staged, 10).collect()]
+
+
+def test_stream_from_landing_folder_equals_batch(spark, tmp_dir):
+    from chanlake.sources.lake import read_lake_directory, write_message_lake
+    # Made-up lake records for the test, landed with the lake writer.
+    t = dt.datetime
+    recs = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), "a", 1, "A", t(2024, 12, 31), "x", False, None, 1, 0),
+         (dt.date(2025, 1, 2), "a", 1, "A", t(2024, 12, 31), "x edited", False, None, 5, 0),
+         (dt.date(2025, 1, 2), "b", 2, "b", t(2025, 1, 2), None, True, "data/raw/images/b/2.jpg", None, None)],
+        "scrape_date date, channel_slug string, message_id bigint, channel_name string, message_date timestamp, "
+        "message_text string, has_media boolean, image_path string, views int, forwards int")
+    root = os.path.join(tmp_dir, "telegram_messages")
+    write_message_lake(recs, root)
+    table, report = os.path.join(tmp_dir, "raw"), os.path.join(tmp_dir, "report")
+    stream = S.lake_directory_stream(spark, root, json_lines=True, files_per_trigger=1)
+    S.start_lake_ingest(stream, table, report, os.path.join(tmp_dir, "ckpt"), AS_OF).awaitTermination()
+    got = spark.read.schema(S.RAW_TABLE_SCHEMA).parquet(table)
+    batch = lake.lake_records(lake.typed_lake_files(read_lake_directory(spark, root, json_lines=True)))
+    assert got.count() == 2 and batch.count() == 3
+    assert {(r.message_id, r.channel_name) for r in got.collect()} == {(1, "A"), (2, "b")}
