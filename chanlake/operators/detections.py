@@ -31,10 +31,6 @@ def scan_images(image_files: DataFrame) -> DataFrame:
         "length", "modification_time")
 
 
-def is_detector_image_col(path_col: str = "path") -> Column:
-    return is_detector_image(F.col(path_col))
-
-
 def kept_boxes(boxes: Column, threshold: float = CONFIDENCE_THRESHOLD) -> Column:
     """Boxes at or above the threshold, compared on the given double (single-precision 0.35 fails)."""
     return F.filter(F.coalesce(boxes, F.array()), lambda b: b["confidence"] >= F.lit(threshold))
@@ -136,8 +132,3 @@ def class_counts_per_channel(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("detections"),
         F.countDistinct("image_path").alias("images"),
         F.avg(F.col("confidence_score").cast("double")).alias("avg_confidence"))
-
-
-def category_count_columns() -> list:
-    """Aggregate expressions counting rows per image category, one column per category (0 when none)."""
-    return [F.count_if(F.col("image_category") == cat).cast("long").alias(cat) for cat in IMAGE_CATEGORIES]

@@ -18,9 +18,6 @@ INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
 BAD_VALUE = "bad_value"
 
-MESSAGE_FIELDS = ("message_id", "channel_name", "message_date", "message_text", "has_media", "image_path", "views",
-                  "forwards")
-
 RECORD_COLUMNS = ("message_id", "channel_name", "message_date", "message_text", "has_media", "image_path", "views",
                   "forwards")
 

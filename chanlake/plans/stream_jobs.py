@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.functions.paths import is_detector_image
 from chanlake.operators import detections as det
 from chanlake.operators.inference import container_check_factory, detect_objects as run_detector
 from chanlake.plans.common import DEFAULT_RUN_TIME
@@ -80,7 +81,7 @@ class EnrichBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"{batch_id:010d}"
-        images = batch.where(det.is_detector_image_col()).select(F.col("path").alias("image_path"), "content")
+        images = batch.where(is_detector_image(F.col("path"))).select(F.col("path").alias("image_path"), "content")
         if path_exists(spark, self.table_path):
             seen = (spark.read.parquet(self.table_path).where(F.col("run_id") != run_id)
                     .select("image_path").distinct())

@@ -7,7 +7,6 @@ import io
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from chanlake.operators import detections as det
 from chanlake.operators.inference import detect_objects
