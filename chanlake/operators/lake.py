@@ -182,15 +182,17 @@ def new_messages(incoming: DataFrame, existing_keys: DataFrame | None,
                  order_cols=("source_file", "source_pos")) -> DataFrame:
     """Incoming records an idempotent load inserts: stored rows win, then the first incoming row.
 
-    `existing_keys` holds (message_id, channel_name) of the table as stored. NULL keys never match
-    in the anti join, so records with a NULL id or channel are always inserted.
+    `existing_keys` holds (message_id, channel_name) of the table as stored. Records with a NULL id
+    or channel never conflict and are always inserted.
     """
     firsts = first_landings(incoming, order_cols)
     if existing_keys is None:
         return firsts
-    stored = existing_keys.select("message_id", "channel_name").where(
-        F.col("message_id").isNotNull() & F.col("channel_name").isNotNull())
-    return firsts.join(stored, ["message_id", "channel_name"], "left_anti")
+    keyed = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
+    stored = existing_keys.select("message_id", "channel_name").where(keyed)
+    # NULL-key records bypass the join: they cannot match, and all of them would hash to one partition.
+    return (firsts.where(keyed).join(stored, ["message_id", "channel_name"], "left_anti")
+            .unionByName(firsts.where(~keyed)))
 
 
 RAW_MESSAGE_COLUMNS = ("message_id", "channel_name", "message_date", "message_text", "has_media", "image_path",

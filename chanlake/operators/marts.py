@@ -116,4 +116,11 @@ def fct_image_detections(raw_detections: DataFrame, facts: DataFrame) -> DataFra
         "image_category", F.col("total_detections").cast("int").alias("total_detections"),
         F.col("processed_at").cast("timestamp").alias("processed_at"))
     msg = facts.select("message_id", "channel_name", "channel_key", "date_key", "views", "forwards", "message_date")
-    return det.join(msg, ["message_id", "channel_name"], "left").select(*FCT_DETECTION_COLUMNS)
+    keyed = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
+    # Rows with a NULL key match nothing; routing them around the join keeps them off one hot partition.
+    unmatched = det.where(~keyed).select(
+        *[F.lit(None).cast(msg.schema[c].dataType).alias(c) if c in ("channel_key", "date_key", "views", "forwards",
+                                                                     "message_date") else F.col(c)
+          for c in FCT_DETECTION_COLUMNS])
+    matched = det.where(keyed).join(msg, ["message_id", "channel_name"], "left").select(*FCT_DETECTION_COLUMNS)
+    return matched.unionByName(unmatched)

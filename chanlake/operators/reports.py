@@ -240,9 +240,14 @@ def detections_with_messages(detection_rows: DataFrame, facts: DataFrame) -> Dat
     """
     msg = facts.select("message_id", "channel_name", "views", "forwards", "message_date",
                        F.lit(True).alias("matched"))
-    return (detection_rows.where(F.col("detected_class").isNotNull())
-            .drop("views", "forwards", "message_date")
-            .join(msg, ["message_id", "channel_name"], "left")
+    rows = detection_rows.where(F.col("detected_class").isNotNull()).drop("views", "forwards", "message_date")
+    keyed = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
+    joined = rows.where(keyed).join(msg, ["message_id", "channel_name"], "left")
+    # Rows with a NULL key match nothing and skip the join (they would all hash to one partition).
+    unmatched = rows.where(~keyed).select(
+        "*", *[F.lit(None).cast(msg.schema[c].dataType).alias(c) for c in ("views", "forwards", "message_date")],
+        F.lit(None).cast("boolean").alias("matched"))
+    return (joined.unionByName(unmatched)
             .withColumn("matched", F.coalesce(F.col("matched"), F.lit(False))))
 
 
