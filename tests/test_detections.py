@@ -173,3 +173,18 @@ def test_read_export_lines_numbers_lines_per_file(spark, tmp_dir):
         got.setdefault(r.file_name.split("/")[-1], {})[r.line_no] = r.line
     assert got["big.csv"] == {i + 1: line for i, line in enumerate(big)}
     assert got["small.csv"] == {1: dcsv.CSV_HEADER, 2: '"x, y.jpg",,,,,,,'}
+
+
+def test_reload_job_loads_good_files_only(spark, tmp_dir):
+    from chanlake.plans import detection_jobs
+    header = dcsv.CSV_HEADER
+    # Made-up export lines for the test: ok.csv is clean, bad.csv has a non-numeric count.
+    lines = [("ok.csv", 1, header), ("ok.csv", 2, "a/1.jpg,1,ch,cup,0.5,other,1,2025-01-01T00:00:00"),
+             ("ok.csv", 3, "a/1.jpg,1,ch,cup,0.5,other,1,2025-01-01T00:00:00"),
+             ("bad.csv", 1, header), ("bad.csv", 2, "a/2.jpg,2,ch,cup,0.5,other,two,2025-01-01T00:00:00")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(
+        os.path.join(tmp_dir, "export_lines.parquet"))
+    loaded = detection_jobs.reload_detections_csv(spark, tmp_dir).collect()
+    assert sorted((r.file_name, r.line_no) for r in loaded) == [("ok.csv", 2), ("ok.csv", 3)]
+    report = {r.file_name: tuple(r)[1:] for r in detection_jobs.export_load_report(spark, tmp_dir).collect()}
+    assert report == {"ok.csv": (2, 2, False, None), "bad.csv": (1, 0, True, 2)}
