@@ -68,6 +68,16 @@ def _row(df: DataFrame, table: str, column: str, test: str, failures: Column) ->
         "failures", (F.col("failures") == 0).alias("passed"))
 
 
+def _outside_count(column: str, values) -> Column:
+    """Distinct non-null values outside the accepted list, as an aggregate expression."""
+    return F.count_distinct(F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.col(column)))
+
+
+def _extra(counts: DataFrame, table: str, column: str, test: str, field: str) -> DataFrame:
+    return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.lit(test).alias("test"), F.col(field).alias("failures"))
+
+
 def _count_rows(df: DataFrame, table: str, column: str, test: str) -> DataFrame:
     return _row(df, table, column, test, F.count(F.lit(1)))
 
@@ -76,8 +86,8 @@ def quality_report(staged: DataFrame, dim_channels: DataFrame, dim_dates: DataFr
                    fct_image_detections: DataFrame, as_of) -> DataFrame:
     """The warehouse's 26 checks, one row each: table, column, test, failures and passed.
 
-    Not-null and accepted-value checks of one table share a single scan; unique checks count the
-    distinct repeated values and relationship checks the orphan child rows.
+    Not-null, accepted-value and row-predicate checks of one table share a single aggregate over one
+    scan; unique checks count the distinct repeated values and relationship checks the orphan child rows.
     """
     parts = []
 
@@ -94,18 +104,14 @@ def quality_report(staged: DataFrame, dim_channels: DataFrame, dim_dates: DataFr
     staged_counts = not_nulls(staged, "staged_messages", ["message_id", "channel_name", "message_date"], [
         ("_future", F.count_if(F.col("message_date") > as_of_ts)),
         ("_negative", F.count_if(F.col("views") < 0))])
-    parts.append(staged_counts.select(F.lit("staged_messages").alias("table_name"),
-                                      F.lit("message_date").alias("column_name"),
-                                      F.lit("no_future_dates").alias("test"), F.col("_future").alias("failures")))
-    parts.append(staged_counts.select(F.lit("staged_messages").alias("table_name"),
-                                      F.lit("views").alias("column_name"),
-                                      F.lit("negative_views").alias("test"), F.col("_negative").alias("failures")))
-
-    not_nulls(dim_channels, "dim_channels", ["channel_key", "channel_name", "channel_type"])
+    parts.append(_extra(staged_counts, "staged_messages", "message_date", "no_future_dates", "_future"))
+    parts.append(_extra(staged_counts, "staged_messages", "views", "negative_views", "_negative"))
+
+    channel_counts = not_nulls(dim_channels, "dim_channels", ["channel_key", "channel_name", "channel_type"], [
+        ("_accepted", _outside_count("channel_type", CHANNEL_TYPES))])
+    parts.append(_extra(channel_counts, "dim_channels", "channel_type", "accepted_values", "_accepted"))
     for c in ("channel_key", "channel_name"):
         parts.append(_count_rows(unique_violations(dim_channels, c), "dim_channels", c, "unique").drop("passed"))
-    parts.append(_count_rows(accepted_values_violations(dim_channels, "channel_type", CHANNEL_TYPES),
-                             "dim_channels", "channel_type", "accepted_values").drop("passed"))
 
     not_nulls(dim_dates, "dim_dates", ["date_key", "full_date"])
     for c in ("date_key", "full_date"):
@@ -117,10 +123,10 @@ def quality_report(staged: DataFrame, dim_channels: DataFrame, dim_dates: DataFr
     parts.append(_count_rows(relationship_violations(fct_messages, "date_key", dim_dates),
                              "fct_messages", "date_key", "relationships").drop("passed"))
 
-    not_nulls(fct_image_detections, "fct_image_detections",
-              ["message_id", "detected_class", "confidence_score", "image_category"])
-    parts.append(_count_rows(accepted_values_violations(fct_image_detections, "image_category", IMAGE_CATEGORIES),
-                             "fct_image_detections", "image_category", "accepted_values").drop("passed"))
+    det_counts = not_nulls(fct_image_detections, "fct_image_detections",
+                           ["message_id", "detected_class", "confidence_score", "image_category"], [
+                               ("_accepted", _outside_count("image_category", IMAGE_CATEGORIES))])
+    parts.append(_extra(det_counts, "fct_image_detections", "image_category", "accepted_values", "_accepted"))
 
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("failures", F.col("failures").cast("long")).withColumn(
