@@ -97,8 +97,12 @@ def lake_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("landings") >= 2)
 
 
-def approx_channel_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per channel: exact landings and HyperLogLog estimates of distinct messages and active days."""
+def approx_channel_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Per channel: exact landings and HyperLogLog estimates of distinct messages and active days.
+
+    A relative standard deviation of 2% puts the 5% error bound at 2.5 standard deviations while
+    keeping each sketch at 4,096 registers per group and task.
+    """
     recs = _valid_keyed_records(spark, tables_dir)
     return recs.groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("landings"),
