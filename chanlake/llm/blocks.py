@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
-CHUNK_BYTES = 2 << 20
+BLOCK_BYTES = 6 << 20
+CHUNK_BYTES = 1 << 20
 KEYS_SCHEMA = "bucket long, block long, keys binary"
 _BASE = 0x9E3779B97F4A7C55
 _INVERSE = pow(_BASE, -1, 1 << 64)
