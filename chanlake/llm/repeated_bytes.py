@@ -21,6 +21,7 @@ from chanlake.llm.suffix_order import shares_prefix, suffix_array
 from chanlake.sources.tables import read_table
 
 ANCHOR = 20
+BUCKETS_PER_BLOCK = 6  # a suffix array takes many times the memory of its text, so buckets are smaller than blocks
 FRAGMENTS_SCHEMA = "bucket long, block long, text binary, sizes binary, names binary, docs binary, anchors binary"
 COVERED_SCHEMA = "block long, names binary, first binary, last binary"
 
@@ -143,7 +144,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             first = b.first_of_runs(found["name"][keep])
             keep, docs_of = keep[first], docs_of[first]
             start, size = found["start"][keep], found["stop"][keep] - found["start"][keep]
-            for bucket, s in b.bucket_ranges(found["anchor"][keep], n):
+            for bucket, s in b.bucket_ranges(found["anchor"][keep], n * BUCKETS_PER_BLOCK):
                 source, _ = gather(data, start[s], size[s])
                 for k, v in zip(out, (bucket, table.column("block")[0].as_py(), data[source].tobytes(), b.pack(size[s].astype(np.int32)),
                                       b.pack(found["name"][keep[s]]), b.pack(docs_of[s]), b.pack((found["anchor"][keep[s]] >> np.uint64(1)).astype(np.uint32)))):
