@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
-Links are found by hashing balls that meet in the middle. With one quarter of the 64 bits masked, two fingerprints that
+Links are found by hashing balls that meet in the middle. With one third of the 64 bits masked, two fingerprints that
 differ in at most three bits, one of them masked, differ in at most two others: each emits itself and every variant
 with one bit flipped, and both emit the same variant. Spark shuffles the variants; fingerprints that collide are
 compared bit by bit. A variant that many fingerprints share is not compared pair by pair: its fingerprints go through
@@ -56,47 +56,58 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
         run, "doc_id long, fingerprint long")
 
 
-def ball(quarter: int) -> np.ndarray:
-    """What is flipped for each variant while a quarter of the bits is masked."""
-    return np.r_[np.uint64(0), np.delete(_BITS, np.s_[quarter * 16:quarter * 16 + 16])]
+def masked_variants() -> tuple[np.ndarray, np.ndarray]:
+    """Bits to keep and bits to flip for each variant: one third of the bits masked, at most one other flipped."""
+    keep, flip = [], []
+    for lo, hi in ((0, 21), (21, 42), (42, 64)):
+        flips = np.r_[np.uint64(0), np.delete(_BITS, np.s_[lo:hi])]
+        keep.append(np.full(len(flips), ~np.bitwise_or.reduce(_BITS[lo:hi])))
+        flip.append(flips)
+    return np.concatenate(keep), np.concatenate(flip)
 
 
-def wide_ball(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Variants within one bit, and within two for fingerprints of even weight: any three differing bits change the parity."""
-    pairs = (_BITS[:, None] ^ _BITS[None, :])[np.triu_indices(64, 1)]
-    even = prints[np.bitwise_count(prints) % 2 == 0]
-    near, far = prints[:, None] ^ np.r_[np.uint64(0), _BITS], even[:, None] ^ pairs
-    return (np.r_[near.ravel(), far.ravel()], np.r_[np.repeat(prints, 65), np.repeat(even, len(pairs))],
-            np.r_[np.zeros(near.size, np.uint8), np.ones(far.size, np.uint8)])
+def wide_variants() -> tuple[np.ndarray, np.ndarray]:
+    """No bit masked, at most two flipped. Only fingerprints of even weight need those with two: three differing bits
+    change the parity, so one of the two fingerprints is even."""
+    flip = np.r_[np.uint64(0), _BITS, (_BITS[:, None] ^ _BITS[None, :])[np.triu_indices(64, 1)]]
+    return np.full(len(flip), ~np.uint64(0)), flip
 
 
-def send(variants: DataFrame, kind: str, n: int) -> DataFrame:
-    """Deal variants of fingerprints to n buckets, packed: (bucket, prints, keys, far)."""
+NEAR_CENTRE = 65  # wide variants before this one flip at most one bit
+
+
+def send(prints: DataFrame, wide: bool, n: int) -> DataFrame:
+    """Deal the variants of fingerprints to n buckets, as packed fingerprints and numbers of variants."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep, flip = wide_variants() if wide else masked_variants()
         for batch in batches:
             every = batch.column(0).to_numpy().view(np.uint64)
-            for i in range(0, len(every), 2000 if kind == "wide" else 20000):
-                prints = every[i:i + (2000 if kind == "wide" else 20000)]
-                if kind == "wide":
-                    keys, prints, far = wide_ball(prints)
-                else:
-                    masked = [(prints & ~np.uint64(0xFFFF << 16 * q))[:, None] ^ ball(q) for q in range(4)]
-                    keys, prints = np.concatenate([x.ravel() for x in masked]), np.concatenate([np.repeat(prints, x.shape[1]) for x in masked])
-                    far = np.zeros(0, np.uint8)
-                bucket = b.mix(keys) % np.uint64(n)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
+            step = 2_000_000 // len(flip)
+            for i in range(0, len(every), step):
+                some = every[i:i + step, None]
+                bucket = b.mix((some & keep) ^ flip) % np.uint64(n)
+                if wide:
+                    bucket[(np.bitwise_count(some[:, 0]) % 2 == 1), NEAR_CENTRE:] = n
+                bucket = bucket.ravel().astype(np.uint32)
+                order = np.argsort(bucket, kind="stable")[:np.count_nonzero(bucket < n)]
                 first = b.first_of_runs(bucket[order])
                 rows = [order[s:e] for s, e in zip(first, np.r_[first[1:], len(order)])]
-                yield pa.record_batch({"bucket": pa.array(bucket[order[first]].astype(np.int64)), "keys": pa.array([keys[r].tobytes() for r in rows], pa.binary()),
-                                       "prints": pa.array([prints[r].tobytes() for r in rows], pa.binary()),
-                                       "far": pa.array([far[r].tobytes() if len(far) else b"" for r in rows], pa.binary())})
+                yield pa.record_batch({"bucket": pa.array(bucket[order[first]].astype(np.int64)),
+                                       "prints": pa.array([some[r // len(flip), 0].tobytes() for r in rows], pa.binary()),
+                                       "variants": pa.array([(r % len(flip)).astype(np.uint16 if wide else np.uint8).tobytes() for r in rows], pa.binary())})
 
-    return variants.mapInArrow(run, "bucket long, keys binary, prints binary, far binary")
+    return prints.mapInArrow(run, "bucket long, prints binary, variants binary")
 
 
-def read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(table.column(k).to_pylist()), t) for k, t in (("keys", np.uint64), ("prints", np.uint64), ("far", np.uint8)))
+def read(table: pa.Table, wide: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in order, with the fingerprint and the variant of each."""
+    keep, flip = wide_variants() if wide else masked_variants()
+    prints = np.frombuffer(b"".join(table.column("prints").to_pylist()), np.uint64)
+    which = np.frombuffer(b"".join(table.column("variants").to_pylist()), np.uint16 if wide else np.uint8)
+    keys = (prints & keep[which]) ^ flip[which]
+    order = np.lexsort((which, keys)) if wide else np.argsort(keys)
+    return keys[order], prints[order], which[order]
 
 
 def pair_table(a: np.ndarray, c: np.ndarray) -> pa.Table:
@@ -106,9 +117,7 @@ def pair_table(a: np.ndarray, c: np.ndarray) -> pa.Table:
 
 def close_pairs(table: pa.Table, max_bits: int) -> pa.Table:
     """Compare the fingerprints that share a variant; (x, x) marks each member of a crowded variant."""
-    keys, prints, _ = read(table)
-    order = np.argsort(keys)
-    keys, prints = keys[order], prints[order]
+    keys, prints, _ = read(table, wide=False)
     first = b.first_of_runs(keys)
     size = np.diff(np.r_[first, len(keys)])
     alone = np.repeat(size, size)
@@ -126,12 +135,10 @@ def close_pairs(table: pa.Table, max_bits: int) -> pa.Table:
 
 def star_pairs(table: pa.Table) -> pa.Table:
     """Link all members of a ball to one within a bit of its centre: they differ from it in three bits at most."""
-    keys, prints, far = read(table)
-    order = np.lexsort((far, keys))
-    keys, prints, far = keys[order], prints[order], far[order]
+    keys, prints, which = read(table, wide=True)
     first = b.first_of_runs(keys)
     size = np.diff(np.r_[first, len(keys)])
-    hub, ok = np.repeat(prints[first], size), np.repeat((far[first] == 0) & (size > 1), size)
+    hub, ok = np.repeat(prints[first], size), np.repeat((which[first] < NEAR_CENTRE) & (size > 1), size)
     return pair_table(prints[ok], hub[ok])
 
 
@@ -147,13 +154,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError("max_bits must lie between 0 and 3")
     prints = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "nodes")
-    n = max(1, nodes.count() // 10_000)  # two million variants a bucket
+    n = max(1, nodes.count() // 15_000)  # two million variants a bucket
     spread = nodes.select("fingerprint").repartition(F.col("fingerprint"))
-    found = saved(send(spread, "masked", n).groupBy("bucket").applyInArrow(lambda t: close_pairs(t, max_bits), "a long, b long").distinct(), "pairs")
+    found = saved(send(spread, False, n).groupBy("bucket").applyInArrow(lambda t: close_pairs(t, max_bits), "a long, b long").distinct(), "pairs")
     links = found.where("a <> b")
     crowded = found.where("a = b").select("a")
     if max_bits == 3 and (many := crowded.count()):
-        wide = send(crowded.repartition(F.col("a")), "wide", max(1, many // 1000))
+        wide = send(crowded.repartition(F.col("a")), True, max(1, many // 1000))
         links = links.union(wide.groupBy("bucket").applyInArrow(star_pairs, "a long, b long"))
     elif 0 < max_bits < 3 and crowded.count():
         exact = crowded.select("a", F.explode(F.array(*[F.col("a").bitwiseXOR(F.lit(int(x))) for x in flips(max_bits)])).alias("b"))
