@@ -21,11 +21,11 @@ MAX_ITEM_BYTES = 16 << 20
 RESULT = ("doc_id long, n_words long, n_hit long, items array<string>, contaminated boolean, "
           "spans array<struct<start: long, end: long>>")
 # Letters A-Z in lower case; other ASCII characters than letters and digits become spaces.
-_WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
 class ItemAutomaton:
