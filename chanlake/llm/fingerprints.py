@@ -24,6 +24,7 @@ FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 HASHES = 5
 CHUNK = 128 << 10
+ROWS_AT_ONCE = 500
 _SUM = np.round(1024 * np.arange(WINDOW + 1) * np.log2(np.maximum(1, np.arange(WINDOW + 1)))).astype(np.int32)
 
 
@@ -128,6 +129,8 @@ def fingerprint_columns(docs: DataFrame, columns: dict[str, str], pairs: dict[st
     to two text columns; the columns in `keep` stay. A null text is empty; an empty text has an empty fingerprint, which is
     like another empty one only. Equal texts have equal fingerprints. Every row gives a row.
     """
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"  # rows hold several whole texts, so few go to Python at once
+    docs.sparkSession.conf.set(batch_rows, min(ROWS_AT_ONCE, int(docs.sparkSession.conf.get(batch_rows))))
     texts = sorted({*columns, *(x for p in pairs.values() for x in p)})
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     kept = docs.select(*keep)
