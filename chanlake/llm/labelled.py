@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 6000
+LABELS = 20_000
 
 
 def held_out(id_col: str) -> Column:
@@ -14,11 +15,18 @@ def held_out(id_col: str) -> Column:
 
 
 def sample(rows: DataFrame, text_col: str, limit: int = SAMPLE_ROWS) -> DataFrame:
-    """At most `limit` rows, the same ones in each run: those whose text hashes lowest."""
-    return rows.where(F.col(text_col).isNotNull()).orderBy(F.xxhash64(text_col), F.length(text_col)).limit(limit)
+    """About `limit` rows at most, the same ones in each run: those whose text hashes low. Nothing is sorted or moved."""
+    rows = rows.where(F.col(text_col).isNotNull())
+    total = rows.count()
+    return rows if total <= limit else rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int((1 << 30) * limit / total))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(text, label) of the documents that may be learned from."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int = LABELS) -> DataFrame:
+    """(text, label) of at most `limit` documents that may be learned from.
+
+    Labels are chosen before they meet their texts. There are never more than `limit` of them, so they are broadcast and
+    no text is shuffled.
+    """
     known = labels.where(F.col(label).isNotNull() & ~held_out("doc_id")).select("doc_id", F.col(label).cast("int").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "label")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.llm.benchmark_text import WORD_BYTES
+from chanlake.llm.components import saved
 from chanlake.llm.labelled import held_out, labelled_documents, sample
 from chanlake.sources.tables import read_table
 
@@ -124,7 +125,8 @@ def learn_lexicon(rows: DataFrame) -> dict[bytes, int]:
 
 def train_toxicity_model(rows: DataFrame, text_col: str = "text", label_col: str = "label", limit: int = 20_000, steps: int = 80) -> ToxicityModel:
     """Learn from at most `limit` labelled rows (label 1: toxic). Without both classes every text scores 0.5."""
-    some = sample(rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null"), "text", limit)
+    some = rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
+    some = saved(sample(some, "text", limit), "labelled-texts")
     model = ToxicityModel(learn_lexicon(some))
     if not model.lexicon:
         return model
