@@ -63,7 +63,7 @@ def detect_objects(images: DataFrame, detector_factory=container_check_factory,
                     errors.append(None)
                 except Exception as exc:
                     boxes.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"image_path": pdf["image_path"], "processed_at": pdf["processed_at"],
                                 "boxes": boxes, "error": errors})
 

@@ -48,6 +48,19 @@ def _integer_ok(v: Column, sql_type: str) -> Column:
     return ~_present(v) | (integral & typed.isNotNull())
 
 
+def iso_timestamp(text: Column) -> Column:
+    """An ISO 8601 date or date and time as a timestamp, in extended or basic form; NULL for any other text.
+
+    The form is checked first, because a cast alone also takes a bare time of day or the name of a time zone.
+    """
+    wanted = text.rlike(r"^(\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+                        r"|\d{8}(T\d{6}([.,]\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)$")
+    plain = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)(?=T|$)", "$1-$2-$3")
+    plain = F.regexp_replace(plain, r"T(\d\d)(\d\d)(\d\d)", "T$1:$2:$3")
+    plain = F.regexp_replace(F.replace(plain, F.lit(","), F.lit(".")), r"(:\d\d(?:\.\d+)?[+-]\d\d)(\d\d)$", "$1:$2")
+    return F.when(wanted, plain.try_cast("timestamp"))
+
+
 def _element_checks(rec: Column):
     """(is_object, bad) for one lake element.
 
@@ -62,7 +75,7 @@ def _element_checks(rec: Column):
           & _integer_ok(_field(rec, "forwards"), "int")
           & (~_present(media) | (F.schema_of_variant(media) == "BOOLEAN"))
           & (~_present(date) | ((F.schema_of_variant(date) == "STRING")
-                                & F.try_variant_get(date, "$", "timestamp").isNotNull())))
+                                & iso_timestamp(F.try_variant_get(date, "$", "string")).isNotNull())))
     return is_object, is_object & ~ok
 
 
@@ -82,18 +95,22 @@ def typed_lake_files(lake_files: DataFrame) -> DataFrame:
 
     Columns: file_path, scrape_date, written_at, elements (array of variants; NULL when the body is not
     an array or object), n_records, reason (NULL for an accepted file, else the first of
-    'invalid_json', 'not_object', 'bad_value' that applies). The body is parsed once (an object body
-    is read as a one-element array) and the verdict computed inside the file's row, so accepting or
+    'invalid_json', 'not_object', 'bad_value' that applies). The body is parsed once and the verdict computed inside the file's row, so accepting or
     rejecting whole files needs no shuffle.
     """
+    lake_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last value counts
     files = json_lake_files(lake_files)
+    # Inside a wrapper the parser must reach the end of the body: text after the first value, or a second value,
+    # makes the whole invalid or gives more than one part. Each element is a value of its own, so no file is too large.
     head = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
-    text = F.when(head == "{", F.concat(F.lit("["), F.col("body"), F.lit("]"))).otherwise(F.col("body"))
-    parsed = files.select("file_path", "scrape_date", "written_at", "body",
-                          F.try_variant_get(F.try_parse_json(text), "$", "array<variant>").alias("elements"))
-    reason = (F.when(F.col("elements").isNull(),
-                     F.when(F.try_parse_json(F.col("body")).isNull(), F.lit(INVALID_JSON))
-                     .otherwise(F.lit(NOT_OBJECT)))
+    inner = F.when(head == "[", F.col("body")).otherwise(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    whole = F.from_json(F.concat(F.lit('{"a":['), inner, F.lit("]}")), "a array<array<variant>>")
+    parts = files.select("file_path", "scrape_date", "written_at", head.alias("head"), whole["a"].alias("parts"))
+    one = (F.size("parts") == 1) & ((F.col("head") == "[") | (F.size(F.get("parts", F.lit(0))) == 1))
+    parsed = parts.select("file_path", "scrape_date", "written_at", "head", F.when(one, F.get("parts", F.lit(0))).alias("values")) \
+        .select("file_path", "scrape_date", "written_at", F.col("values").isNull().alias("broken"),
+                F.when(F.col("head").isin("[", "{"), F.col("values")).alias("elements"))
+    reason = (F.when(F.col("elements").isNull(), F.when(F.col("broken"), F.lit(INVALID_JSON)).otherwise(F.lit(NOT_OBJECT)))
               .otherwise(_file_verdict(F.col("elements"))))
     return parsed.select("file_path", "scrape_date", "written_at", "elements",
                          F.coalesce(F.size("elements"), F.lit(0)).cast("long").alias("n_records"),
@@ -130,7 +147,7 @@ def typed_record_columns(rec: Column) -> list:
     cols = {
         "message_id": F.try_variant_get(rec, "$.message_id", "bigint"),
         "channel_name": F.try_variant_get(rec, "$.channel_name", "string"),
-        "message_date": F.try_variant_get(rec, "$.message_date", "timestamp"),
+        "message_date": iso_timestamp(F.try_variant_get(rec, "$.message_date", "string")),
         "message_text": F.try_variant_get(rec, "$.message_text", "string"),
         "has_media": F.when(media.isNull(), F.lit(False)).otherwise(F.try_variant_get(media, "$", "boolean")),
         "image_path": F.try_variant_get(rec, "$.image_path", "string"),

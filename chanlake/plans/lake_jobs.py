@@ -12,7 +12,7 @@ from chanlake.operators import lake
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import path_exists
+from chanlake.sources.tables import path_exists, read_runs
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loa
     try:
         existing = None
         if path_exists(spark, table_path):
-            existing = (spark.read.parquet(table_path).where(F.col("load_id") != run_id)
+            existing = (read_runs(spark, table_path).where(F.col("load_id") != run_id)
                         .select("message_id", "channel_name"))
         inserted = lake.new_messages(lake.lake_records(typed, accepted_only=True), existing)
         rows = lake.raw_message_rows(inserted, loaded_at)
@@ -58,7 +58,7 @@ def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loa
     finally:
         typed.unpersist()
     return {
-        "table": spark.read.parquet(table_path).drop("load_id"),
+        "table": read_runs(spark, table_path).drop("load_id"),
         "inserted": written,
         "rejected_files": spark.read.parquet(os.path.join(run_dir, "rejected_files")),
         "load_report": spark.read.parquet(os.path.join(run_dir, "load_report")),

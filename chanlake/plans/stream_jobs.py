@@ -17,7 +17,7 @@ from chanlake.operators import detections as det
 from chanlake.operators.inference import container_check_factory, detect_objects as run_detector
 from chanlake.plans.common import DEFAULT_RUN_TIME
 from chanlake.session import new_run_folder, use_utc
-from chanlake.sources.tables import path_exists
+from chanlake.sources.tables import path_exists, read_runs
 from chanlake.streaming import ingest as S
 
 IMAGE_LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -82,8 +82,10 @@ class EnrichBatch:
         spark = batch.sparkSession
         run_id = f"{batch_id:010d}"
         images = batch.where(is_detector_image(F.col("path"))).select(F.col("path").alias("image_path"), "content")
+        if self.detector_factory is container_check_factory:
+            images = images.limit(0)  # no model has seen them, so none may count as processed
         if path_exists(spark, self.table_path):
-            seen = (spark.read.parquet(self.table_path).where(F.col("run_id") != run_id)
+            seen = (read_runs(spark, self.table_path).where(F.col("run_id") != run_id)
                     .select("image_path").distinct())
             images = images.join(seen, "image_path", "left_anti")
         results = run_detector(images, self.detector_factory)

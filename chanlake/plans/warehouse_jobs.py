@@ -15,7 +15,7 @@ from chanlake.plans.common import (DEFAULT_RUN_TIME, detector_results, lake_file
 from chanlake.plans.lake_jobs import ingest_lake
 from chanlake.plans.warehouse import build_warehouse, mart_sizes
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import path_exists
+from chanlake.sources.tables import path_exists, read_runs
 
 
 def build_staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -41,7 +41,8 @@ def _warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, lab
 
 def build_fct_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """The message fact table, written with its dimensions; returns the stored facts."""
-    return _warehouse(spark, tables_dir, as_of)["fct_messages"]
+    return build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False), None,
+                           new_run_folder(spark, "warehouse"), as_of)["fct_messages"]
 
 
 def build_fct_image_detections(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -94,7 +95,7 @@ def append_new_detections(spark: SparkSession, results: DataFrame, table_path: s
     are skipped, so a rerun does not duplicate them. Returns the rows this run stored.
     """
     if path_exists(spark, table_path):
-        seen = spark.read.parquet(table_path).where(F.col("run_id") != run_id).select("image_path").distinct()
+        seen = read_runs(spark, table_path).where(F.col("run_id") != run_id).select("image_path").distinct()
         results = results.join(seen, "image_path", "left_anti")
     rows = raw_detection_rows(detection_rows(results), loaded_at)
     path = os.path.join(table_path, f"run_id={run_id}")

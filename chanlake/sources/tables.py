@@ -24,6 +24,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table with one partition per run; labels of runs stay text, whatever they look like."""
+    guess = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(guess)
+    spark.conf.set(guess, "false")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(guess, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -43,10 +43,10 @@ def test_lake_round_trip_and_rerun_replaces_day(spark, tmp_dir):
 
 
 def test_collector_format_files(spark, tmp_dir):
-    day = os.path.join(tmp_dir, "lake", "2025-06-27")
+    day = os.path.join(tmp_dir, "lake", "2024-11-03")
     os.makedirs(day)
-    with open(os.path.join(day, "chemed.json"), "w", encoding="utf-8") as fh:
-        json.dump([{"message_id": 1, "text": "Paracetamol", "price": "250 ETB"}], fh, indent=4)
+    with open(os.path.join(day, "vela.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"message_id": 1, "note": "zinc syrup", "stock": 12}], fh, indent=4)
     with open(os.path.join(day, "broken.json"), "w", encoding="utf-8") as fh:
         fh.write('[{"message_id": 4},')
     with open(os.path.join(day, "left.json.tmp"), "w", encoding="utf-8") as fh:
@@ -56,7 +56,7 @@ def test_collector_format_files(spark, tmp_dir):
     typed = lake.typed_lake_files(files)
     assert [r.reason for r in lake.rejected_files(typed).collect()] == ["invalid_json"]
     rec = lake.lake_records(typed, accepted_only=True).first()
-    assert rec.message_id == 1 and rec.channel_name is None and json.loads(rec.raw_json)["price"] == "250 ETB"
+    assert rec.message_id == 1 and rec.channel_name is None and json.loads(rec.raw_json)["stock"] == 12
 
 
 def test_image_directory(spark, tmp_dir):
