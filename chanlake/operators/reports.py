@@ -148,6 +148,12 @@ def channel_monthly_activity(facts: DataFrame) -> DataFrame:
              F.count_if(F.col("has_image")).alias("messages_with_images"))
 
 
+def channel_posting_hours(facts: DataFrame) -> DataFrame:
+    """One row per channel and UTC hour (0 to 23) with posts: their number and mean views, over all days."""
+    return facts.groupBy("channel_name", F.hour("message_date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.avg("views").alias("avg_views"))
+
+
 def weekday_activity(facts: DataFrame) -> DataFrame:
     """Posts, views and channels by channel type and day of week (0 = Sunday)."""
     dow = D.day_of_week(_day(facts))

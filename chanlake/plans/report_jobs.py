@@ -97,6 +97,11 @@ def channel_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.channel_monthly_activity(_facts(spark, tables_dir))
 
 
+def channel_posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and mean views per channel and UTC hour of day, to schedule posts when readers are active."""
+    return reports.channel_posting_hours(_facts(spark, tables_dir))
+
+
 def weekday_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekday_activity(_facts(spark, tables_dir))
 
