@@ -177,22 +177,46 @@ def lake_records(typed_files: DataFrame, accepted_only: bool = False) -> DataFra
                            "written_at", *typed_record_columns(F.col("r")))
 
 
+def parsed_rows(typed_files: DataFrame) -> DataFrame:
+    """One row per record of an accepted file; a rejected or empty file has one row without a position.
+
+    Stored once, these rows give a load both its records and the verdict on each file, so no body is parsed twice.
+    """
+    elements = F.when(F.col("reason").isNull(), F.col("elements"))
+    rows = typed_files.select(F.col("file_path").alias("source_file"), "scrape_date", "written_at", "n_records",
+                              "reason", F.posexplode_outer(elements).alias("source_pos", "r"))
+    return rows.select("source_file", F.col("source_pos").cast("int").alias("source_pos"), "scrape_date",
+                       "written_at", "n_records", "reason", *typed_record_columns(F.col("r")))
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """The records among `parsed_rows`."""
+    return parsed.where(F.col("source_pos").isNotNull()).drop("n_records", "reason")
+
+
+def parsed_files(parsed: DataFrame) -> DataFrame:
+    """(file_path, n_records, reason) of every file among `parsed_rows`, from its first row."""
+    first = F.coalesce(F.col("source_pos"), F.lit(0)) == 0
+    return parsed.where(first).select(F.col("source_file").alias("file_path"), "n_records", "reason")
+
+
 def first_landings(records: DataFrame, order_cols=("source_file", "source_pos")) -> DataFrame:
     """Keep, per non-null (message_id, channel_name), only the record earliest in `order_cols`.
 
     Records with a NULL id or channel never conflict: they are grouped by their own position, so
     all are kept, in the same single aggregation (one scan, one shuffle). The winner is chosen with
     `min_by`, which aggregates partially before the shuffle, so a key landed very many times costs
-    one row per input partition rather than one hot reducer.
+    one row per input partition rather than one hot reducer. Id and channel are taken from the grouping
+    keys, so a later filter on them is applied before the shuffle.
     """
     keyed = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
-    cols = records.columns
-    payload = F.struct(*[F.col(c) for c in cols])
+    keys = ("message_id", "channel_name")
+    payload = F.struct(*[F.col(c) for c in records.columns if c not in keys])
     order = F.struct(*[F.col(c) for c in order_cols])
     own = [F.when(~keyed, F.col(c)).alias(f"_own_{i}") for i, c in enumerate(order_cols)]
     return (records.groupBy(F.col("message_id"), F.col("channel_name"), *own)
             .agg(F.min_by(payload, order).alias("w"))
-            .select("w.*"))
+            .select(*[F.col(c) if c in keys else F.col(f"w.{c}") for c in records.columns]))
 
 
 def new_messages(incoming: DataFrame, existing_keys: DataFrame | None,
@@ -217,8 +241,8 @@ RAW_MESSAGE_COLUMNS = ("message_id", "channel_name", "message_date", "message_te
 
 
 def raw_message_rows(inserted: DataFrame, loaded_at) -> DataFrame:
-    """Shape inserted records as raw message rows stamped with `loaded_at` (raw_json when present)."""
-    cols = [c for c in RAW_MESSAGE_COLUMNS if c != "loaded_at" and (c != "raw_json" or c in inserted.columns)]
+    """Shape inserted records as raw message rows stamped with `loaded_at`; columns they lack are left out."""
+    cols = [c for c in RAW_MESSAGE_COLUMNS if c in inserted.columns and c != "loaded_at"]
     return inserted.select(*cols, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
 

@@ -62,24 +62,20 @@ def check_column_rules(df: DataFrame, not_null=(), accepted_values: dict | None
     return df.select(*keep, names.alias("failed_rules")).where(F.size("failed_rules") > 0)
 
 
-def _row(df: DataFrame, table: str, column: str, test: str, failures: Column) -> DataFrame:
-    return df.agg(failures.cast("long").alias("failures")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
-        "failures", (F.col("failures") == 0).alias("passed"))
-
-
 def _outside_count(column: str, values) -> Column:
     """Distinct non-null values outside the accepted list, as an aggregate expression."""
     return F.count_distinct(F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.col(column)))
 
 
-def _extra(counts: DataFrame, table: str, column: str, test: str, field: str) -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                         F.lit(test).alias("test"), F.col(field).alias("failures"))
+def _results(df: DataFrame, table: str, checks) -> DataFrame:
+    """One row per (column, test, failures) of `checks`, all from one aggregate over one scan."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                     failures.cast("long").alias("failures")) for column, test, failures in checks]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def _count_rows(df: DataFrame, table: str, column: str, test: str) -> DataFrame:
-    return _row(df, table, column, test, F.count(F.lit(1)))
+def _nulls(*columns) -> list:
+    return [(c, "not_null", F.count_if(F.col(c).isNull())) for c in columns]
 
 
 def quality_report(staged: DataFrame, dim_channels: DataFrame, dim_dates: DataFrame, fct_messages: DataFrame,
@@ -89,48 +85,26 @@ def quality_report(staged: DataFrame, dim_channels: DataFrame, dim_dates: DataFr
     Not-null, accepted-value and row-predicate checks of one table share a single aggregate over one
     scan; unique checks count the distinct repeated values and relationship checks the orphan child rows.
     """
-    parts = []
-
-    def not_nulls(df, table, columns, extra=()):
-        aggs = [F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in columns]
-        aggs += [expr.cast("long").alias(name) for name, expr in extra]
-        counts = df.agg(*aggs)
-        for c in columns:
-            parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                       F.lit("not_null").alias("test"), F.col(c).alias("failures")))
-        return counts
-
-    as_of_ts = F.lit(as_of).cast("timestamp")
-    staged_counts = not_nulls(staged, "staged_messages", ["message_id", "channel_name", "message_date"], [
-        ("_future", F.count_if(F.col("message_date") > as_of_ts)),
-        ("_negative", F.count_if(F.col("views") < 0))])
-    parts.append(_extra(staged_counts, "staged_messages", "message_date", "no_future_dates", "_future"))
-    parts.append(_extra(staged_counts, "staged_messages", "views", "negative_views", "_negative"))
-
-    channel_counts = not_nulls(dim_channels, "dim_channels", ["channel_key", "channel_name", "channel_type"], [
-        ("_accepted", _outside_count("channel_type", CHANNEL_TYPES))])
-    parts.append(_extra(channel_counts, "dim_channels", "channel_type", "accepted_values", "_accepted"))
-    for c in ("channel_key", "channel_name"):
-        parts.append(_count_rows(unique_violations(dim_channels, c), "dim_channels", c, "unique").drop("passed"))
-
-    not_nulls(dim_dates, "dim_dates", ["date_key", "full_date"])
-    for c in ("date_key", "full_date"):
-        parts.append(_count_rows(unique_violations(dim_dates, c), "dim_dates", c, "unique").drop("passed"))
-
-    not_nulls(fct_messages, "fct_messages", ["message_id", "channel_key", "date_key", "message_date"])
-    parts.append(_count_rows(relationship_violations(fct_messages, "channel_key", dim_channels),
-                             "fct_messages", "channel_key", "relationships").drop("passed"))
-    parts.append(_count_rows(relationship_violations(fct_messages, "date_key", dim_dates),
-                             "fct_messages", "date_key", "relationships").drop("passed"))
-
-    det_counts = not_nulls(fct_image_detections, "fct_image_detections",
-                           ["message_id", "detected_class", "confidence_score", "image_category"], [
-                               ("_accepted", _outside_count("image_category", IMAGE_CATEGORIES))])
-    parts.append(_extra(det_counts, "fct_image_detections", "image_category", "accepted_values", "_accepted"))
-
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("failures", F.col("failures").cast("long")).withColumn(
-        "passed", F.col("failures") == 0)
+    rows = F.count(F.lit(1))
+    parts = [
+        _results(staged, "staged_messages", _nulls("message_id", "channel_name", "message_date") + [
+            ("message_date", "no_future_dates", F.count_if(F.col("message_date") > F.lit(as_of).cast("timestamp"))),
+            ("views", "negative_views", F.count_if(F.col("views") < 0))]),
+        _results(dim_channels, "dim_channels", _nulls("channel_key", "channel_name", "channel_type") + [
+            ("channel_type", "accepted_values", _outside_count("channel_type", CHANNEL_TYPES))]),
+        _results(dim_dates, "dim_dates", _nulls("date_key", "full_date")),
+        _results(fct_messages, "fct_messages", _nulls("message_id", "channel_key", "date_key", "message_date")),
+        _results(fct_image_detections, "fct_image_detections",
+                 _nulls("message_id", "detected_class", "confidence_score", "image_category") + [
+                     ("image_category", "accepted_values", _outside_count("image_category", IMAGE_CATEGORIES))]),
+    ]
+    for df, table, columns in ((dim_channels, "dim_channels", ("channel_key", "channel_name")),
+                               (dim_dates, "dim_dates", ("date_key", "full_date"))):
+        parts += [_results(unique_violations(df, c), table, [(c, "unique", rows)]) for c in columns]
+    for parent, column in ((dim_channels, "channel_key"), (dim_dates, "date_key")):
+        orphans = relationship_violations(fct_messages, column, parent)
+        parts.append(_results(orphans, "fct_messages", [(column, "relationships", rows)]))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 def _as_text(cols) -> Column:

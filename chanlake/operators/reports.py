@@ -290,37 +290,14 @@ def orphan_detections(detection_facts: DataFrame) -> DataFrame:
         F.countDistinct("processed_at").alias("runs"))
 
 
-def approx_top_terms(facts: DataFrame, limit: int = 10, capacity: int = 2000, stop_words=STOP_WORDS) -> DataFrame:
-    """The `limit` most mentioned terms from one pass with bounded memory (Misra-Gries summaries).
+def approx_top_terms(facts: DataFrame, limit: int = 10, tracked: int = 10_000, stop_words=STOP_WORDS) -> DataFrame:
+    """The `limit` most mentioned terms from one pass, with at most `tracked` counters in each task.
 
-    Each task keeps at most 2*capacity counters: batch counts are merged in, and when the summary
-    outgrows that, the (capacity+1)-th largest count is subtracted from all and non-positive entries
-    are dropped. Summaries are then summed per term across tasks. Every estimate is at most the
-    exact count and falls short of it by at most N/(capacity+1), N the counted occurrences.
+    The sketch's counts are off by less than 4 / `tracked` of all occurrences; fewer distinct terms are counted exactly.
     """
-    import pandas as pd
-
     _check_range("limit", limit, 1, 100)
-    stops = frozenset(stop_words)
-    tokens = facts.where(F.col("message_text").isNotNull()).select(terms(F.col("message_text")).alias("t"))
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            words = pdf["t"].explode().dropna()
-            words = words[~words.isin(stops)]
-            if words.empty:
-                continue
-            summary = summary.add(words.value_counts(), fill_value=0)
-            if len(summary) > 2 * capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"term": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    partial = tokens.mapInPandas(summarize, "term string, n long")
-    counts = partial.groupBy("term").agg(F.sum("n").cast("long").alias("mention_count"))
-    return counts.orderBy(F.col("mention_count").desc(), F.col("term").asc()).limit(limit)
+    top = term_occurrences(facts, stop_words).agg(F.approx_top_k("term", limit, tracked).alias("top"))
+    return top.select(F.inline("top").alias("term", "mention_count"))
 
 
 def channel_engagement_weekly(facts: DataFrame) -> DataFrame:

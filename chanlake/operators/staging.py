@@ -28,17 +28,19 @@ def clean_messages(raw: DataFrame) -> DataFrame:
     """Trim text and path, default the flags and counts, and derive length and the image flag.
 
     One select over the raw columns: `has_image` reads the untrimmed path, so a path of ' '
-    gives a NULL image_path and has_image true.
+    gives a NULL image_path and has_image true. Raw rows read without their texts give staged rows without
+    message_text and message_length.
     """
     text = _trim_spaces(F.col("message_text"))
+    with_text = "message_text" in raw.columns
     return raw.select(
         "message_id", "channel_name", "message_date",
-        text.alias("message_text"),
+        *([text.alias("message_text")] if with_text else []),
         F.coalesce(F.col("has_media"), F.lit(False)).alias("has_media"),
         _trim_spaces(F.col("image_path")).alias("image_path"),
         F.greatest(F.coalesce(F.col("views"), F.lit(0)), F.lit(0)).cast("int").alias("views"),
         F.greatest(F.coalesce(F.col("forwards"), F.lit(0)), F.lit(0)).cast("int").alias("forwards"),
-        F.coalesce(F.char_length(text), F.lit(0)).cast("int").alias("message_length"),
+        *([F.coalesce(F.char_length(text), F.lit(0)).cast("int").alias("message_length")] if with_text else []),
         (F.col("image_path").isNotNull() & (F.col("image_path") != "")).alias("has_image"),
         "loaded_at",
     )

@@ -25,21 +25,23 @@ def typed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_messages(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_RUN_TIME,
-                 with_json: bool = True) -> DataFrame:
+                 with_json: bool = True, with_text: bool = True) -> DataFrame:
     """The raw message table a load of every lake file into an empty table produces.
 
     Without `with_json` the stored record text is left out before deduplication, so consumers that
-    never read it (staging, marts, reports) do not carry it through the shuffle.
+    never read it (staging, marts, reports) do not carry it through the shuffle; `with_text` does the same
+    for the message text.
     """
     records = lake.lake_records(typed_files(spark, tables_dir), accepted_only=True)
     keep = ["source_file", "source_pos", *lake.RECORD_COLUMNS] + (["raw_json"] if with_json else [])
+    keep = [c for c in keep if with_text or c != "message_text"]
     return lake.raw_message_rows(lake.new_messages(records.select(*keep), None), loaded_at)
 
 
 def staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME,
-                    loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+                    loaded_at=DEFAULT_RUN_TIME, with_text: bool = True) -> DataFrame:
     """Staged messages from the lake. Its rows are the rows of the message fact table."""
-    return stage_messages(raw_messages(spark, tables_dir, loaded_at, with_json=False), as_of)
+    return stage_messages(raw_messages(spark, tables_dir, loaded_at, with_json=False, with_text=with_text), as_of)
 
 
 def detector_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from chanlake.operators import lake
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import path_exists, read_runs
+from chanlake.sources.tables import path_exists, read_runs, stored
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,9 +27,9 @@ def rejected_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file and total counts of a load of every lake file into an empty table."""
-    typed = typed_files(spark, tables_dir)
-    inserted = lake.new_messages(lake.lake_records(typed, accepted_only=True), None)
-    return lake.load_report(typed, inserted)
+    rows = lake.parsed_rows(typed_files(spark, tables_dir))
+    parsed = stored(rows.select("source_file", "source_pos", "n_records", "reason", "message_id", "channel_name"), "parsed-lake")
+    return lake.load_report(lake.parsed_files(parsed), lake.new_messages(lake.parsed_records(parsed), None))
 
 
 def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loaded_at, run_id: str,
@@ -40,23 +39,21 @@ def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loa
     Stored rows win over incoming ones and each new key is inserted once, so a second load of the
     same files inserts no keyed row. The run's rows go to their own `load_id` partition, written in
     overwrite mode, so retrying a failed run replaces its partial output instead of duplicating it.
-    Rejected files and the load report are written beside the run.
+    Rejected files and the load report are written beside the run. Bodies are parsed once, into the shared folder.
     Returns the written DataFrames, read back.
     """
-    typed = lake.typed_lake_files(lake_files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        existing = None
-        if path_exists(spark, table_path):
-            existing = (read_runs(spark, table_path).where(F.col("load_id") != run_id)
-                        .select("message_id", "channel_name"))
-        inserted = lake.new_messages(lake.lake_records(typed, accepted_only=True), existing)
-        rows = lake.raw_message_rows(inserted, loaded_at)
-        rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={run_id}"))
-        written = spark.read.parquet(os.path.join(table_path, f"load_id={run_id}"))
-        lake.rejected_files(typed).write.mode("overwrite").parquet(os.path.join(run_dir, "rejected_files"))
-        lake.load_report(typed, written).write.mode("overwrite").parquet(os.path.join(run_dir, "load_report"))
-    finally:
-        typed.unpersist()
+    parsed = stored(lake.parsed_rows(lake.typed_lake_files(lake_files)), "parsed-lake")
+    existing = None
+    if path_exists(spark, table_path):
+        existing = (read_runs(spark, table_path).where(F.col("load_id") != run_id)
+                    .select("message_id", "channel_name"))
+    inserted = lake.new_messages(lake.parsed_records(parsed), existing)
+    rows = lake.raw_message_rows(inserted, loaded_at)
+    rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={run_id}"))
+    written = spark.read.parquet(os.path.join(table_path, f"load_id={run_id}"))
+    files = lake.parsed_files(parsed)
+    lake.rejected_files(files).write.mode("overwrite").parquet(os.path.join(run_dir, "rejected_files"))
+    lake.load_report(files, written).write.mode("overwrite").parquet(os.path.join(run_dir, "load_report"))
     return {
         "table": read_runs(spark, table_path).drop("load_id"),
         "inserted": written,
@@ -65,11 +62,15 @@ def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loa
     }
 
 
-def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
-    """Load every landed lake file into a new raw message table; return the stored rows."""
+def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_RUN_TIME,
+                        target: str | None = None) -> DataFrame:
+    """Load every landed lake file into the raw message table; return the stored rows.
+
+    The table lies under `target` and keeps what earlier loads stored; without a target it is a new one.
+    """
     run_dir = new_run_folder(spark, "ingest")
-    out = ingest_lake(spark, lake_files(spark, tables_dir), os.path.join(run_dir, "raw_messages"),
-                      loaded_at, "run1", run_dir)
+    out = ingest_lake(spark, lake_files(spark, tables_dir), os.path.join(target or run_dir, "raw_messages"),
+                      loaded_at, os.path.basename(run_dir), run_dir)
     return out["table"].select(*lake.RAW_MESSAGE_COLUMNS)
 
 

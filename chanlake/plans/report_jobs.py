@@ -19,6 +19,11 @@ def _facts(spark, tables_dir, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     return staged_messages(spark, tables_dir, as_of)
 
 
+def _counters(spark, tables_dir, as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """The same rows without their texts, for reports that only count: no text is shuffled for them."""
+    return staged_messages(spark, tables_dir, as_of, with_text=False)
+
+
 def top_terms(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
     """Most mentioned terms across all message texts."""
     return reports.top_terms(_facts(spark, tables_dir), limit)
@@ -50,17 +55,17 @@ def term_daily_mentions(spark: SparkSession, tables_dir: str, term: str = "vitam
 
 def channel_summary(spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """One channel's row of the channel dimension."""
-    return reports.channel_summary(marts.dim_channels(_facts(spark, tables_dir)), channel)
+    return reports.channel_summary(marts.dim_channels(_counters(spark, tables_dir)), channel)
 
 
 def channel_daily_activity(spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """One channel's posts and views per day."""
-    return reports.channel_daily_activity(_facts(spark, tables_dir), channel)
+    return reports.channel_daily_activity(_counters(spark, tables_dir), channel)
 
 
 def channel_activity_report(spark: SparkSession, tables_dir: str, channel: str = DEFAULT_CHANNEL) -> DataFrame:
     """One channel's summary with its nested daily series."""
-    facts = _facts(spark, tables_dir)
+    facts = _counters(spark, tables_dir)
     return reports.channel_activity_report(marts.dim_channels(facts), facts, channel)
 
 
@@ -76,46 +81,46 @@ def search_match_counts(spark: SparkSession, tables_dir: str, query: str = "item
 
 def channel_image_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and image share per channel."""
-    return reports.channel_image_usage(_facts(spark, tables_dir))
+    return reports.channel_image_usage(_counters(spark, tables_dir))
 
 
 def channel_daily_activity_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and views per channel and day, all channels."""
-    return reports.channel_daily_activity_all(_facts(spark, tables_dir))
+    return reports.channel_daily_activity_all(_counters(spark, tables_dir))
 
 
 def channel_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_weekly_activity(_facts(spark, tables_dir))
+    return reports.channel_weekly_activity(_counters(spark, tables_dir))
 
 
 def channel_engagement_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly mean views and forwards per channel."""
-    return reports.channel_engagement_weekly(_facts(spark, tables_dir))
+    return reports.channel_engagement_weekly(_counters(spark, tables_dir))
 
 
 def channel_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_monthly_activity(_facts(spark, tables_dir))
+    return reports.channel_monthly_activity(_counters(spark, tables_dir))
 
 
 def channel_posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and mean views per channel and UTC hour of day, to schedule posts when readers are active."""
-    return reports.channel_posting_hours(_facts(spark, tables_dir))
+    return reports.channel_posting_hours(_counters(spark, tables_dir))
 
 
 def weekday_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.weekday_activity(_facts(spark, tables_dir))
+    return reports.weekday_activity(_counters(spark, tables_dir))
 
 
 def channel_type_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_type_daily_activity(_facts(spark, tables_dir))
+    return reports.channel_type_daily_activity(_counters(spark, tables_dir))
 
 
 def channel_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.channel_type_summary(_facts(spark, tables_dir))
+    return reports.channel_type_summary(_counters(spark, tables_dir))
 
 
 def image_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.image_rate_daily(_facts(spark, tables_dir))
+    return reports.image_rate_daily(_counters(spark, tables_dir))
 
 
 def image_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +132,7 @@ def image_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visual_content_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image usage per message channel with distinct messages per image category."""
-    usage = reports.channel_image_usage(_facts(spark, tables_dir))
+    usage = reports.channel_image_usage(_counters(spark, tables_dir))
     return reports.visual_content_report(usage, image_category_counts(spark, tables_dir))
 
 
@@ -136,7 +141,7 @@ def visual_content_by_channel_type(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _detection_facts(spark, tables_dir) -> DataFrame:
-    return reports.detections_with_messages(detection_rows(spark, tables_dir), _facts(spark, tables_dir))
+    return reports.detections_with_messages(detection_rows(spark, tables_dir), _counters(spark, tables_dir))
 
 
 def engagement_by_image_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +151,7 @@ def engagement_by_image_category(spark: SparkSession, tables_dir: str) -> DataFr
 def image_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     rows = detection_rows(spark, tables_dir).where(F.col("detected_class").isNotNull())
-    return reports.image_coverage(_facts(spark, tables_dir), rows)
+    return reports.image_coverage(_counters(spark, tables_dir), rows)
 
 
 def orphan_detections(spark: SparkSession, tables_dir: str) -> DataFrame:

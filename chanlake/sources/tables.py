@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chanlake.session import new_run_folder
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet`; column pruning and filters reach the Parquet scan."""
@@ -24,6 +26,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that several steps read to the shared folder, and read them back."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """Read a table with one partition per run; labels of runs stay text, whatever they look like."""
     guess = "spark.sql.sources.partitionColumnTypeInference.enabled"

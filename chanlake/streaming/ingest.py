@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +12,7 @@ from chanlake.functions.text import STOP_WORDS, is_stop_word, terms
 from chanlake.operators import lake
 from chanlake.operators.staging import stage_messages
 from chanlake.sources.lake import lake_file_rows
-from chanlake.sources.tables import is_file, path_exists
+from chanlake.sources.tables import is_file, path_exists, stored
 
 LAKE_LISTING_SCHEMA = "file_path string, scrape_date date, written_at timestamp, body string"
 RAW_TABLE_SCHEMA = ("message_id bigint, channel_name string, message_date timestamp, message_text string, "
@@ -34,7 +33,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_trigge
     return reader.parquet(path)
 
 
-def lake_directory_stream(spark: SparkSession, root: str, json_lines: bool = False,
+def lake_directory_stream(spark: SparkSession, root: str, json_lines: bool | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Stream '*.json' files landing anywhere under `root` as lake listing rows, whole file per row.
 
@@ -59,7 +58,8 @@ class LakeIngestBatch:
 
     Each batch writes its inserted rows to `load_id=<batch>` and its per-file report to the same
     partition of the report table, both in overwrite mode, and reads stored keys excluding its own
-    partition; a batch replayed after a failure therefore ends in the same state.
+    partition. A batch replayed after a failure therefore ends in the same state. If its rows were finished before, their
+    files stay as they are: streams that follow the table would take new files for new messages.
     """
 
     def __init__(self, table_path: str, report_path: str, loaded_at):
@@ -70,30 +70,26 @@ class LakeIngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load_id = f"{batch_id:010d}"
-        typed = lake.typed_lake_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        part = os.path.join(self.table_path, f"load_id={load_id}")
+        parsed = stored(lake.parsed_rows(lake.typed_lake_files(batch)), "parsed-lake")
+        if not path_exists(spark, os.path.join(part, "_SUCCESS")):
             existing = None
             if path_exists(spark, self.table_path):
                 existing = (spark.read.schema(RAW_TABLE_SCHEMA).parquet(self.table_path)
                             .where(F.col("load_id") != load_id).select("message_id", "channel_name"))
-            records = lake.lake_records(typed, accepted_only=True)
-            inserted = lake.new_messages(records, existing, LANDING_ORDER)
-            part = os.path.join(self.table_path, f"load_id={load_id}")
+            inserted = lake.new_messages(lake.parsed_records(parsed), existing, LANDING_ORDER)
             lake.raw_message_rows(inserted, self.loaded_at).write.mode("overwrite").parquet(part)
-            written = spark.read.parquet(part)
-            per_file = written.groupBy(F.col("source_file").alias("file_path")).agg(
-                F.count(F.lit(1)).alias("inserted"))
-            report = (typed.select("file_path", F.when(F.col("reason").isNull(), "accepted")
-                                   .otherwise("rejected").alias("status"),
-                                   F.when(F.col("reason").isNull(), F.col("n_records")).otherwise(0)
-                                   .cast("long").alias("records"))
-                      .join(per_file, "file_path", "left")
-                      .select("file_path", "status", "records",
-                              F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
-            report = report.withColumn("skipped", F.col("records") - F.col("inserted"))
-            report.write.mode("overwrite").parquet(os.path.join(self.report_path, f"load_id={load_id}"))
-        finally:
-            typed.unpersist()
+        per_file = spark.read.parquet(part).groupBy(F.col("source_file").alias("file_path")).agg(
+            F.count(F.lit(1)).alias("inserted"))
+        accepted = F.col("reason").isNull()
+        report = (lake.parsed_files(parsed)
+                  .select("file_path", F.when(accepted, "accepted").otherwise("rejected").alias("status"),
+                          F.when(accepted, F.col("n_records")).otherwise(0).cast("long").alias("records"))
+                  .join(per_file, "file_path", "left")
+                  .select("file_path", "status", "records",
+                          F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
+        report = report.withColumn("skipped", F.col("records") - F.col("inserted"))
+        report.write.mode("overwrite").parquet(os.path.join(self.report_path, f"load_id={load_id}"))
 
 
 def start_lake_ingest(listing: DataFrame, table_path: str, report_path: str, checkpoint: str, loaded_at,
