@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,26 +35,13 @@ def is_stop_word(term: Column, stop_words=STOP_WORDS) -> Column:
 def like_pattern(query: str) -> str:
     """The LIKE pattern '%query%' for a user query, lower-cased.
 
-    In the query '%' and '_' stay wildcards and a backslash makes the next character literal.
-    Spark's LIKE accepts a backslash only before '%', '_' or another backslash, so a backslash
-    before any other character is dropped (it would make that character literal, which it already is).
+    In the query '%' and '_' stay wildcards and a backslash makes the next character literal; at the end of the query
+    that is the closing '%'. Spark's LIKE accepts a backslash only before '%', '_' or another backslash, so it is
+    dropped before any other character, which is literal anyway.
     """
     if query is None or len(query) < 2:
         raise ValueError("query needs at least 2 characters")
-    out = []
-    i = 0
-    while i < len(query):
-        ch = query[i]
-        if ch == "\\":
-            if i + 1 >= len(query):
-                raise ValueError("query must not end with an escape character")
-            nxt = query[i + 1]
-            out.append("\\" + nxt if nxt in "%_\\" else nxt)
-            i += 2
-            continue
-        out.append(ch)
-        i += 1
-    return "%" + "".join(out).lower() + "%"
+    return re.sub(r"\\(.)", lambda m: m[0] if m[1] in "%_\\" else m[1], f"%{query}%", flags=re.DOTALL).lower()
 
 
 def matches_query(text: Column, query: str) -> Column:

@@ -91,6 +91,11 @@ def detection_rows(detector_results: DataFrame, threshold: float = CONFIDENCE_TH
         "processed_at")
 
 
+RAW_DETECTION_COLUMNS = ("image_path string, message_id bigint, channel_name string, detected_class string, "
+                         "confidence_score decimal(6,4), image_category string, total_detections int, "
+                         "processed_at timestamp, loaded_at timestamp")
+
+
 def raw_detection_rows(rows: DataFrame, loaded_at) -> DataFrame:
     """Detection rows as stored in the raw detection table: confidence decimal(6,4), stamped with loaded_at."""
     return rows.select(

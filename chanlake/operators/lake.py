@@ -219,6 +219,22 @@ def first_landings(records: DataFrame, order_cols=("source_file", "source_pos"))
             .select(*[F.col(c) if c in keys else F.col(f"w.{c}") for c in records.columns]))
 
 
+VERSION_COLUMNS = (*RECORD_COLUMNS, "source_file", "source_pos", "landed_at")
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Per (message_id, channel_name) the record that landed last, whole; records without a key are left out.
+
+    `versions` has VERSION_COLUMNS. The file written last counts, then the larger path, then the larger position.
+    `max_by` aggregates before the shuffle, so a message landed very many times makes no hot task.
+    """
+    keys = ["message_id", "channel_name"]
+    rest = [c for c in VERSION_COLUMNS if c not in keys]
+    return (versions.where(F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()).groupBy(*keys)
+            .agg(F.max_by(F.struct(*rest), F.struct("landed_at", "source_file", "source_pos")).alias("newest"))
+            .select(*[F.col(c) if c in keys else F.col(f"newest.{c}") for c in VERSION_COLUMNS]))
+
+
 def new_messages(incoming: DataFrame, existing_keys: DataFrame | None,
                  order_cols=("source_file", "source_pos")) -> DataFrame:
     """Incoming records an idempotent load inserts: stored rows win, then the first incoming row.

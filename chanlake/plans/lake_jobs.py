@@ -11,7 +11,7 @@ from chanlake.operators import lake
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import path_exists, read_runs, stored
+from chanlake.sources.tables import current_build, new_build, path_exists, publish, read_runs, stored
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +74,32 @@ def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_
     return out["table"].select(*lake.RAW_MESSAGE_COLUMNS)
 
 
+def store_newest_versions(spark: SparkSession, lake_files: DataFrame, root: str) -> DataFrame:
+    """Bring the table of newest message versions under `root` up to date with some lake files; returns it.
+
+    A stored row gives way only to a record that landed later, so the order of loads and repeated loads change
+    nothing. Each load publishes a new build of the table in one step.
+    """
+    records = lake.lake_records(lake.typed_lake_files(lake_files), accepted_only=True)
+    versions = records.withColumnRenamed("written_at", "landed_at").select(*lake.VERSION_COLUMNS)
+    stored_build = current_build(spark, root)
+    if stored_build:
+        versions = versions.unionByName(spark.read.parquet(stored_build))
+    build = new_build(spark, root)
+    lake.newest_versions(versions).write.parquet(build)
+    publish(spark, build)
+    return spark.read.parquet(build)
+
+
+def update_stored_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every message of the lake as its newest landed version has it, with current view counts and edited text.
+
+    The table lies under `target` and keeps what earlier loads stored; without a target it is a new one.
+    """
+    root = os.path.join(target or new_run_folder(spark, "versions"), "newest_messages")
+    return store_newest_versions(spark, lake_files(spark, tables_dir), root)
+
+
 def source_rule_violations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """Raw message rows that staging drops or repairs, naming every broken rule."""
     return rule_violations(raw_messages(spark, tables_dir, with_json=False), as_of)
@@ -85,12 +111,15 @@ def _valid_keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_message_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages landed more than once, with how often and whether text or views changed."""
+    """Messages landed more than once, with how often and whether text or views changed.
+
+    Distinct counts multiply rows, so texts are counted by their digests.
+    """
     recs = _valid_keyed_records(spark, tables_dir)
     out = recs.groupBy("message_id", "channel_name").agg(
         F.count(F.lit(1)).alias("landings"),
         F.countDistinct("source_file").alias("files"),
-        F.countDistinct("message_text").alias("text_versions"),
+        F.countDistinct(F.sha2("message_text", 256)).alias("text_versions"),
         F.min("views").alias("min_views"),
         F.max("views").alias("max_views"),
         F.min("source_file").alias("first_file"),

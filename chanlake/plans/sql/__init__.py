@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each query returns, used to test the Spark jobs.
 
 Each `<query>.sql` runs over views named after the input tables. The shared steps are written
-once: a line `/*lake*/` is replaced by the lake-to-staging CTEs of `_lake.sql` and `/*detections*/`
-by the detection-row CTEs of `_detections.sql` (both are CTE lists ending with a comma).
+once, as lists of CTEs that end with a comma: a line such as `/*lake*/` is replaced by the list in `_lake.sql`.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-PARTS = {"/*lake*/": "_lake.sql", "/*detections*/": "_detections.sql"}
+PARTS = {"/*lake*/": "_lake.sql", "/*posts*/": "_posts.sql", "/*staging*/": "_staging.sql", "/*detections*/": "_detections.sql"}
 
 
 def reference_sql(name: str) -> str:

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.functions.joins import join_dimension
 from chanlake.functions.paths import is_detector_image
 from chanlake.operators import detections as det
 from chanlake.operators.inference import container_check_factory, detect_objects as run_detector
@@ -87,7 +88,9 @@ class EnrichBatch:
         if path_exists(spark, self.table_path):
             seen = (read_runs(spark, self.table_path).where(F.col("run_id") != run_id)
                     .select("image_path").distinct())
-            images = images.join(seen, "image_path", "left_anti")
+            # Only paths are compared; the photos of this batch aren't moved for the few that were seen before.
+            again = seen.join(images.select("image_path"), "image_path", "left_semi")
+            images = join_dimension(images, again, "image_path", "left_anti")
         results = run_detector(images, self.detector_factory)
         rows = det.raw_detection_rows(det.detection_rows(results), self.loaded_at)
         rows.write.mode("overwrite").parquet(os.path.join(self.table_path, f"run_id={run_id}"))

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.operators import marts, quality
-from chanlake.operators.detections import detection_rows, raw_detection_rows
+from chanlake.operators.detections import RAW_DETECTION_COLUMNS, detection_rows, raw_detection_rows
 from chanlake.plans.common import (DEFAULT_RUN_TIME, detector_results, lake_files, raw_detections, raw_messages,
                                    staged_messages)
+from chanlake.plans.detection_jobs import export_lines, load_exports
 from chanlake.plans.lake_jobs import ingest_lake
-from chanlake.plans.warehouse import build_warehouse, mart_sizes
+from chanlake.plans.post_jobs import land_posts
+from chanlake.plans.warehouse import MART_NAMES, build_warehouse, mart_sizes, table_sizes
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import path_exists, read_runs
+from chanlake.sources.lake import read_lake_directory
+from chanlake.sources.tables import new_build, path_exists, publish, read_runs
 
 
 def build_staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -103,31 +106,41 @@ def append_new_detections(spark: SparkSession, results: DataFrame, table_path: s
     return spark.read.parquet(path)
 
 
+def raw_tables(spark: SparkSession, root: str) -> dict:
+    """The raw tables of the warehouse under `root`, as all runs so far have left them."""
+    return {"raw_messages": read_runs(spark, os.path.join(root, "raw_messages")).drop("load_id"),
+            "raw_detections": read_runs(spark, os.path.join(root, "raw_detections")).drop("run_id")}
+
+
 def run_daily(spark: SparkSession, lake: DataFrame, results: DataFrame, root: str, run_id: str, as_of,
               loaded_at, raise_on_failure: bool = False) -> DataFrame:
     """The scheduled job: ingest new lake files, enrich new images, rebuild the marts, run all checks.
 
-    Raw tables live under `root` and grow run by run; the marts are rebuilt in full. The quality
-    report and a status file are written for the run; the marts stay written even when a check
+    Raw tables live under `root` and grow run by run; the marts are rebuilt in full and published together, so
+    readers of `current_build(spark, root + "/marts")` never see marts of two builds. The tables'
+    sizes, the quality report and a status file are written for the run; the marts stay published even when a check
     fails. With raise_on_failure a failing check raises after everything is written.
     """
     run_dir = os.path.join(root, "runs", run_id)
     ingest_lake(spark, lake, os.path.join(root, "raw_messages"), loaded_at, run_id, run_dir)
     append_new_detections(spark, results, os.path.join(root, "raw_detections"), loaded_at, run_id)
-    raw_msgs = spark.read.parquet(os.path.join(root, "raw_messages")).drop("load_id")
-    raw_dets = spark.read.parquet(os.path.join(root, "raw_detections")).drop("run_id")
-    t = build_warehouse(spark, raw_msgs, raw_dets, os.path.join(root, "marts"), as_of)
+    raw = raw_tables(spark, root)
+    build = new_build(spark, os.path.join(root, "marts"))
+    t = build_warehouse(spark, raw["raw_messages"], raw["raw_detections"], build, as_of)
+    publish(spark, build)
+    sizes = table_sizes(raw | {name: t[name] for name in MART_NAMES})
+    sizes.write.mode("overwrite").parquet(os.path.join(run_dir, "table_sizes"))
     report = quality.quality_report(t["staged_messages"], t["dim_channels"], t["dim_dates"], t["fct_messages"],
                                     t["fct_image_detections"], as_of)
     report.write.mode("overwrite").parquet(os.path.join(run_dir, "quality_report"))
-    stored = spark.read.parquet(os.path.join(run_dir, "quality_report"))
-    failing = stored.where(~F.col("passed")).count()
+    written = spark.read.parquet(os.path.join(run_dir, "quality_report"))
+    failing = written.where(~F.col("passed")).count()
     status = {"run_id": run_id, "failed_checks": failing, "failed": failing > 0}
     spark.createDataFrame([(json.dumps(status),)], "value string").write.mode("overwrite").text(
         os.path.join(run_dir, "status"))
     if raise_on_failure and failing:
         raise RuntimeError(f"daily run {run_id}: {failing} data checks failed")
-    return stored
+    return written
 
 
 def daily_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -135,3 +148,54 @@ def daily_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> D
     root = new_run_folder(spark, "daily")
     return run_daily(spark, lake_files(spark, tables_dir), detector_results(spark, tables_dir), root, "run1",
                      as_of, as_of)
+
+
+def update_warehouse(spark: SparkSession, tables_dir: str, cutoff="2025-01-01 00:00:00", as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """Two daily runs on one warehouse: on what had landed before `cutoff`, then on everything.
+
+    Returns how many rows each table had after either run, which shows what the second run added.
+    """
+    root = new_run_folder(spark, "warehouse")
+    files, results = lake_files(spark, tables_dir), detector_results(spark, tables_dir)
+    before = F.lit(cutoff).cast("timestamp")
+    run_daily(spark, files.where(F.col("written_at") < before), results.where(F.col("processed_at") < before), root,
+              "first", as_of, as_of)
+    run_daily(spark, files, results, root, "second", as_of, as_of)
+    first, second = (spark.read.parquet(os.path.join(root, "runs", run, "table_sizes")) for run in ("first", "second"))
+    return first.withColumnRenamed("row_count", "rows_before").join(second.withColumnRenamed("row_count", "rows_after"),
+                                                                    "table_name")
+
+
+def collect_posts_to_warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """The whole chain from exported posts: land them as lake files, load those files, build and check the marts.
+
+    Returns the stored message facts. A message landed on several days keeps its earliest landing. A landed file that
+    the load rejects is an error, as this job wrote it itself.
+    """
+    root = new_run_folder(spark, "collect")
+    lake_dir = os.path.join(root, "telegram_messages")
+    land_posts(spark, tables_dir, lake_dir)
+    loaded = ingest_lake(spark, read_lake_directory(spark, lake_dir), os.path.join(root, "raw_messages"), as_of, "collect",
+                         root)
+    if not loaded["rejected_files"].isEmpty():
+        raise RuntimeError(f"landed files were rejected; see {os.path.join(root, 'rejected_files')}")
+    no_detections = spark.createDataFrame([], RAW_DETECTION_COLUMNS)
+    t = build_warehouse(spark, loaded["table"], no_detections, os.path.join(root, "marts"), as_of)
+    quality.quality_report(t["staged_messages"], t["dim_channels"], t["dim_dates"], t["fct_messages"],
+                           t["fct_image_detections"], as_of).write.parquet(os.path.join(root, "quality_report"))
+    return t["fct_messages"]
+
+
+def restore_detection_history(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """The detection facts from detector runs and CSV exports together, so removed photos keep their detections.
+
+    Both go into one raw detection table and nothing is deduplicated. An export file with a number or time that its
+    column can't store loads nothing; the report on all files lies beside the table.
+    """
+    root = new_run_folder(spark, "history")
+    table = os.path.join(root, "raw_detections")
+    raw_detections(spark, tables_dir, as_of).write.parquet(table)
+    exported = load_exports(spark, export_lines(spark, tables_dir), os.path.join(root, "load_report"), as_of, check_times=True)
+    exported.drop("file_name", "line_no").write.mode("append").parquet(table)
+    return build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False), spark.read.parquet(table),
+                           os.path.join(root, "marts"), as_of)["fct_image_detections"]

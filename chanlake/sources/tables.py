@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+PUBLISHED = "_PUBLISHED"
+
+
+def _published_builds(spark: SparkSession, root: str) -> list:
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "build-*", PUBLISHED))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().getName() for mark in found or [])
+
+
+def new_build(spark: SparkSession, root: str) -> str:
+    """A new folder under `root` for the next build of some tables. Readers go on with the last published one."""
+    builds = _published_builds(spark, root)
+    number = int(builds[-1].split("-")[1]) + 1 if builds else 1
+    return os.path.join(root, f"build-{number:010d}-{uuid.uuid4().hex[:12]}")
+
+
+def publish(spark: SparkSession, build: str) -> None:
+    """Make a finished build the one that readers find: one small file appears, so they never see half a build."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(build, PUBLISHED))
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
+def current_build(spark: SparkSession, root: str) -> str | None:
+    """The folder of the build published last under `root`, or None. Earlier builds stay until their owner removes them."""
+    builds = _published_builds(spark, root)
+    return os.path.join(root, builds[-1]) if builds else None

@@ -81,7 +81,8 @@ def test_terms_split_on_non_ascii_letters_digits_and_underscores(spark):
 @pytest.mark.parametrize("query,text,hit", [
     ("para_etamol", "Paracetamol", True), ("50%", "50 % off", True), ("50%off", "50% OFF", True),
     (r"50\%", "50% off", True), (r"50\%", "500 off", False), (r"a\_b", "a_b", True), (r"a\_b", "axb", False),
-    (r"\q", "q", True), ("line", "first\nline", True)])
+    (r"\q", "q", True), ("50\\", "now 50%", True), ("50\\", "50 off", False),
+    (r"a\\", "a\\b", True), ("line", "first\nline", True)])
 def test_search_pattern(spark, query, text, hit):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(matches_query(F.col("t"), query)).first()[0] is hit
@@ -90,5 +91,3 @@ def test_search_pattern(spark, query, text, hit):
 def test_search_pattern_validation():
     with pytest.raises(ValueError):
         like_pattern("a")
-    with pytest.raises(ValueError):
-        like_pattern("ab\\")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from chanlake.operators import lake, quality, reports
 from chanlake.operators.staging import stage_messages
-from chanlake.plans import lake_jobs
+from chanlake.plans import lake_jobs, warehouse_jobs
 from chanlake.plans.warehouse import build_warehouse
 from chanlake.sources import detections_csv as dcsv
 from chanlake.sources.lake import read_lake_directory, write_message_lake
+from chanlake.sources.tables import current_build, new_build, publish
 from chanlake.streaming import ingest as S
 from tests.lake_fixture import golden_lake
 
@@ -88,3 +89,57 @@ def test_number_out_of_range_fails_only_its_file(spark):
         "good": False, "large": True, "infinite": True}
     scores = {r.file_name: r.confidence_score for r in dcsv.typed_export_rows(fields, AS_OF).collect()}
     assert float(scores["good"]) == 0.1 and scores["large"] is None
+
+
+def test_newest_version_stays_whatever_the_order_of_loads(spark, tmp_dir):
+    files = golden_lake(spark)
+    late = F.col("scrape_date") == "2025-01-02"
+    results = []
+    for name, loads in (("forward", [~late, late]), ("backward", [late, ~late, late])):
+        for chosen in loads:
+            table = lake_jobs.store_newest_versions(spark, files.where(chosen), os.path.join(tmp_dir, name))
+        results.append(sorted(map(tuple, table.collect())))
+    assert results[0] == results[1]
+    edited = next(r for r in results[0] if r[:2] == (1, "CheMed123"))
+    assert edited[3:8] == ("edited", False, None, 999, 0)  # nothing is filled in from the older landing
+
+
+def test_readers_find_only_published_builds(spark, tmp_dir):
+    assert current_build(spark, tmp_dir) is None
+    first = new_build(spark, tmp_dir)
+    publish(spark, first)
+    second = new_build(spark, tmp_dir)
+    spark.range(1).write.parquet(os.path.join(second, "part"))
+    assert os.path.basename(current_build(spark, tmp_dir)) == os.path.basename(first)
+    publish(spark, second)
+    assert os.path.basename(current_build(spark, tmp_dir)) == os.path.basename(second)
+
+
+def test_second_daily_run_adds_only_what_is_new(spark, tmp_dir):
+    golden_lake(spark).write.parquet(os.path.join(tmp_dir, "lake_files.parquet"))
+    # Made-up detector runs: one photo before the cutoff and again after it, another one only after it.
+    rows = [(f"data/raw/images/CheMed123/{i}.jpg", dt.datetime(2025, 1, day), [], None) for i, day in ((1, 1), (1, 3), (2, 3))]
+    spark.createDataFrame(rows, "image_path string, processed_at timestamp, boxes array<struct<class_id:int,class_name:string,"
+                                "confidence:double>>, error string").write.parquet(os.path.join(tmp_dir, "detector_results.parquet"))
+    sizes = {r.table_name: (r.rows_before, r.rows_after)
+             for r in warehouse_jobs.update_warehouse(spark, tmp_dir, cutoff="2025-01-02 00:00:00", as_of=AS_OF).collect()}
+    # Two records without an id are stored again, and one new message; of the photos, only the unseen one.
+    assert sizes["raw_messages"] == (8, 11) and sizes["raw_detections"] == (1, 2)
+    assert sizes["fct_messages"] == (4, 5) and sizes["dim_channels"] == (2, 3)
+
+
+def test_exports_with_line_breaks_join_the_detection_history(spark, tmp_dir, monkeypatch):
+    golden_lake(spark).write.parquet(os.path.join(tmp_dir, "lake_files.parquet"))
+    spark.createDataFrame([], "image_path string, processed_at timestamp, boxes array<struct<class_id:int,class_name:string,"
+                              "confidence:double>>, error string").write.parquet(os.path.join(tmp_dir, "detector_results.parquet"))
+    # Made-up exports: a class with line breaks and quotes, a blank class, and a file with an impossible time.
+    good = [dcsv.CSV_HEADER, "p/1.jpg,1,CheMed123,\"red,", "", "\"\"big\"\" box\",0.5,other,1,2025-01-01T00:00:00", "",
+            "p/9.jpg,,CheMed123,,,other,,2025-01-01T00:00:00"]
+    bad = [dcsv.CSV_HEADER, "p/1.jpg,1,CheMed123,cup,0.5,other,1,2025-13-01T00:00:00"]
+    lines = [(name, i + 1, line) for name, text in (("good", good), ("bad", bad)) for i, line in enumerate(text)]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(os.path.join(tmp_dir, "export_lines.parquet"))
+    for per_block in (100_000, 2, 1):
+        monkeypatch.setattr(dcsv, "LINES_PER_BLOCK", per_block)
+        got = warehouse_jobs.restore_detection_history(spark, tmp_dir, AS_OF).collect()
+        assert sorted((r.message_id or 0, r.detected_class, float(r.confidence_score), r.views) for r in got) == [
+            (0, "", 0.0, None), (1, 'red,\n\n"big" box', 0.5, 100)]
