@@ -66,21 +66,24 @@ class ToxicityModel:
         return tags / tags.sum(2, keepdims=True), pairs
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int]]]:
-        """Probability that the text is toxic, and the character spans of words that probably are."""
+        """Probability that the text is toxic, and the character spans of words that probably are.
+
+        Without any suspicious word it is 0, however many labels are toxic: a high share of them alone condemns no text.
+        """
         data = (text or "").encode("utf-8", "replace").translate(WORD_BYTES)
         found = self.features(data.split())
-        total, spans = 0.0, []
-        if found:
-            at, seen, inside = sequences(found)
-            toxic = self.marginals(seen, inside)[0][:, :, 1]
-            total = float(toxic[inside].sum())
-            bad = set(at[inside & (toxic >= 0.5)].tolist())
-            raw = (text or "").encode("utf-8", "replace")
-            last = chars = 0
-            for i, m in enumerate(_WORD.finditer(data)) if bad else ():
-                if i in bad:
-                    chars, last = chars + len(raw[last:m.start()].decode("utf-8", "replace")), m.start()
-                    spans.append((chars, chars + len(raw[m.start():m.end()].decode("utf-8", "replace"))))
+        if not found:
+            return 0.0, []
+        at, seen, inside = sequences(found)
+        toxic = self.marginals(seen, inside)[0][:, :, 1]
+        total, spans = float(toxic[inside].sum()), []
+        bad = set(at[inside & (toxic >= 0.5)].tolist())
+        raw = (text or "").encode("utf-8", "replace")
+        last = chars = 0
+        for i, m in enumerate(_WORD.finditer(data)) if bad else ():
+            if i in bad:
+                chars, last = chars + len(raw[last:m.start()].decode("utf-8", "replace")), m.start()
+                spans.append((chars, chars + len(raw[m.start():m.end()].decode("utf-8", "replace"))))
         return 1 / (1 + float(np.exp(-np.clip(self.slope * np.log1p(total) + self.shift, -30, 30)))), spans
 
 
@@ -124,7 +127,7 @@ def learn_lexicon(rows: DataFrame) -> dict[bytes, int]:
 
 
 def train_toxicity_model(rows: DataFrame, text_col: str = "text", label_col: str = "label", limit: int = 20_000, steps: int = 80) -> ToxicityModel:
-    """Learn from at most `limit` labelled rows (label 1: toxic). Without both classes every text scores 0.5."""
+    """Learn from at most `limit` labelled rows (label 1: toxic). If they give no lexicon, every text scores 0."""
     some = rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     some = saved(sample(some, "text", limit), "labelled-texts")
     model = ToxicityModel(learn_lexicon(some))
@@ -168,7 +171,7 @@ def train_toxicity_model(rows: DataFrame, text_col: str = "text", label_col: str
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, score (probability that it is toxic) and spans (start and end character of toxic words).
 
-    Null and empty texts have no words and get the score of a text without suspicious ones. Every row gives a row.
+    Texts without suspicious words, such as null and empty ones, score 0. Every row gives a row.
     Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -25,8 +25,10 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from `labels`, scores at 0.3 or more go."""
+    """Documents that the toxicity model, learned from `labels`, scores at 0.3 or more go; none if nothing could be learned."""
     model = train_toxicity_model(labelled_documents(docs, read_table(spark, tables_dir, "labels"), "toxic"))
+    if not model.lexicon:
+        return docs
     return docs.where(toxicity_of(F.col("text"), model, spark) < TOXIC)
 
 

@@ -97,6 +97,16 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert got[0].score > 0.5 > 0.3 > got[1].score and [tuple(s) for s in got[0].spans] == [(14, 23)] and len(got) == 7
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(i, 1) for i in range(1, 9)], [(99, 1), (98, 0)], [(1, 1), (2, 0)]])
+def test_nothing_is_toxic_if_nothing_was_learned(spark, tmp_dir, labels):
+    docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(1, 9)] + [(None, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, tmp_dir).count() == 9
+    got = toxicity.document_toxicity(spark, tmp_dir).collect()
+    assert len(got) == 9 and not any(r.predicted for r in got)
+
+
 def test_stages_keep_columns_and_clean_documents(spark, data_root, tokenizer_path):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
