@@ -14,11 +14,15 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def sample(rows: DataFrame, text_col: str, limit: int = SAMPLE_ROWS) -> DataFrame:
-    """About `limit` rows at most, the same ones in each run: those whose text hashes low. Nothing is sorted or moved."""
+def sample(rows: DataFrame, text_col: str, limit: int = SAMPLE_ROWS, most_bytes: int | None = None) -> DataFrame:
+    """About `limit` rows and `most_bytes` of text at most, the same rows in each run: those whose text hashes low.
+
+    Nothing is sorted or moved.
+    """
     rows = rows.where(F.col(text_col).isNotNull())
-    total = rows.count()
-    return rows if total <= limit else rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int((1 << 30) * limit / total))
+    total, size = rows.agg(F.count("*"), F.sum(F.octet_length(text_col))).first() if most_bytes else (rows.count(), 0)
+    share = min(limit / max(total, 1), most_bytes / size if size else 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int((1 << 30) * share))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int = LABELS) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Text quality by naive Bayes support vectors over n-grams of word shapes.
+"""Text quality by naive Bayes support vectors over n-grams of words and of word shapes.
 
 Junk shows in how words look and follow each other: tables of fragments, symbols stuck to words, shouting, one word
-again and again. Each n-gram of shapes is an indicator, scaled by how much likelier it is in good than in poor texts; a
-linear hinge-loss model over the scaled indicators is fitted by dual coordinate descent.
+again and again. Spam, boilerplate and keyword lists look like any other text and show in the words themselves. So each
+n-gram of shapes and each hashed word and pair of words is an indicator, scaled by how much likelier it is in good than
+in poor texts; a linear hinge-loss model over the scaled indicators is fitted by dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.llm import blocks as b
+from chanlake.llm.benchmark_text import WORD_BYTES
 from chanlake.llm.labelled import SAMPLE_ROWS, held_out, labelled_documents, sample
 from chanlake.llm.repeated_words import word_spans
 from chanlake.sources.tables import read_table
 
 SHAPES = 18
-FEATURES = SHAPES + SHAPES ** 2 + SHAPES ** 3
+SHAPE_GRAMS = SHAPES + SHAPES ** 2 + SHAPES ** 3
+FEATURES = SHAPE_GRAMS + (1 << 18)  # the rest are hashed words and pairs of words
+SAMPLE_BYTES = 32 << 20  # of text learned from, so that its n-grams fit the driver
+_PLAIN = np.frombuffer(WORD_BYTES, np.uint8)
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _SYMBOL = np.zeros(256, bool)
@@ -30,8 +35,17 @@ _OTHER = ~_SYMBOL & ~_UPPER
 _OTHER[48:58] = False
 
 
-def shape_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams (1 to 3) of word shapes in each text: positions of texts, and n-grams as numbers.
+def word_ngrams(part: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words and pairs of words, in small letters and without symbols, with the position of their text."""
+    plain = _PLAIN[part]
+    start, end = word_spans(plain, begins)
+    names, doc = b.SpanNames(plain).of(start, end), np.searchsorted(begins, start, side="right") - 1
+    pairs = b.mix(names[:-1] * np.uint64(3) + names[1:])[whole := doc[:-1] == doc[1:]]
+    return np.r_[doc, doc[:-1][whole]], SHAPE_GRAMS + (np.r_[names, pairs] % np.uint64(FEATURES - SHAPE_GRAMS)).astype(np.int64)
+
+
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of words (1 and 2) and of word shapes (1 to 3) in each text: positions of texts, and n-grams as numbers.
 
     A shape says whether a word has small letters, only capitals (two or more) or no letters, whether it has no, one or
     more symbols, and whether it repeats the word before.
@@ -48,14 +62,17 @@ def shape_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         letters = np.where(small > 0, 0, np.where(upper > 1, 1, np.where(upper == 1, 0, 2)))
         again = np.r_[False, (names[1:] == names[:-1]) & (doc[1:] == doc[:-1])]
         shape, base = letters * 6 + np.minimum(symbols, 2) * 2 + again, 0
-        gram = np.zeros(len(shape), np.int64)
+        gram, found = np.zeros(len(shape), np.int64), []
         for n in range(3):
             gram = gram[:len(shape) - n] * SHAPES + shape[n:]
             whole = doc[:len(gram)] == doc[n:]
-            found = np.unique(doc[:len(gram)][whole] * FEATURES + base + gram[whole])
-            docs.append(found // FEATURES)
-            grams.append(found % FEATURES)
+            found.append(doc[:len(gram)][whole] * FEATURES + base + gram[whole])
             base += SHAPES ** (n + 1)
+        doc, gram = word_ngrams(part, begins)
+        every = np.sort(np.concatenate([*found, (doc + i) * FEATURES + gram]))
+        every = every[b.first_of_runs(every)]
+        docs.append(every // FEATURES)
+        grams.append(every % FEATURES)
     return (np.concatenate(docs), np.concatenate(grams)) if docs else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
@@ -81,6 +98,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
     learn = np.flatnonzero(~tune)
     counts = {s: 1 + np.bincount(np.concatenate([np.zeros(0, np.int64), *(texts[i] for i in learn if sign[i] == s)]), minlength=FEATURES) for s in (1.0, -1.0)}
     ratio = np.log(counts[1.0] / counts[1.0].sum()) - np.log(counts[-1.0] / counts[-1.0].sum())
+    ratio[counts[1.0] + counts[-1.0] == 2] = 0  # never seen, so no evidence
     model, alpha, rng = QualityModel(ratio, np.zeros(FEATURES), 0.0), np.zeros(len(texts)), np.random.default_rng(seed)
     rows = [ratio[x] / (np.linalg.norm(ratio[x]) + 1e-9) for x in texts]
     for _ in range(epochs):
@@ -101,19 +119,19 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
 
 
 def train_quality_model(rows: DataFrame, text_col: str = "text", label_col: str = "label", limit: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Learn from at most `limit` labelled rows (label 1: good); None if they lack one of the classes."""
+    """Learn from about `limit` labelled rows (label 1: good) at most, fewer if they are long; None if they lack one of the classes."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            docs, found = shape_ngrams(*b.text_column(table))
+            docs, found = ngrams(*b.text_column(table))
             cuts = np.searchsorted(docs[order := np.argsort(docs, kind="stable")], np.arange(len(batch) + 1))
-            yield pa.record_batch({"grams": pa.array([found[order[s:e]].tobytes() for s, e in zip(cuts[:-1], cuts[1:])], pa.binary()), "label": batch.column(1)})
+            yield pa.record_batch({"grams": pa.array([found[order[s:e]].astype(np.int32).tobytes() for s, e in zip(cuts[:-1], cuts[1:])], pa.binary()), "label": batch.column(1)})
 
-    some = sample(rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null"), "text", limit)
+    some = sample(rows.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null"), "text", limit, SAMPLE_BYTES)
     found = some.mapInArrow(grams, "grams binary, label int").collect()
     labels = np.array([r.label for r in found])
-    return fit([np.frombuffer(r.grams, np.int64) for r in found], labels) if len(set(labels > 0)) == 2 else None
+    return fit([np.frombuffer(r.grams, np.int32) for r in found], labels) if len(set(labels > 0)) == 2 else None
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +144,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shape_ngrams(*b.text_column(pa.Table.from_batches([batch])))
+            found = ngrams(*b.text_column(pa.Table.from_batches([batch])))
             scores = shared.value.scores(*found, len(batch)) if shared.value else np.full(len(batch), 0.5)
             yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(scores, pa.float64())})
 

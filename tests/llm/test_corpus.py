@@ -97,6 +97,17 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert got[0].score > 0.5 > 0.3 > got[1].score and [tuple(s) for s in got[0].spans] == [(14, 23)] and len(got) == 7
 
 
+def test_quality_knows_poor_text_by_its_words(spark):
+    # Texts made up for the test; all words look alike.
+    rng = np.random.default_rng(5)
+    good, spam = ["river", "stone", "morning", "walked", "quiet", "letter"], ["cheap", "offer", "click", "order", "prize", "today"]
+    say = lambda words: " ".join(rng.choice(words, 40))
+    rows = [(say(good), 1) for _ in range(80)] + [(say(good + spam), 0) for _ in range(40)]
+    model = quality.train_quality_model(spark.createDataFrame(rows, "text string, label int"))
+    docs = spark.createDataFrame([(i, say(good if i < 10 else good + spam)) for i in range(20)], "doc_id long, text string")
+    assert [r.score > 0.7 for r in quality.score_quality(docs, model).orderBy("doc_id").collect()] == [True] * 10 + [False] * 10
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(i, 1) for i in range(1, 9)], [(99, 1), (98, 0)], [(1, 1), (2, 0)]])
 def test_nothing_is_toxic_if_nothing_was_learned(spark, tmp_dir, labels):
     docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(1, 9)] + [(None, None)], "doc_id long, text string")
