@@ -23,8 +23,9 @@ from chanlake.llm.components import saved
 from chanlake.llm.labelled import held_out, labelled_documents, sample
 from chanlake.sources.tables import read_table
 
-HEAD, LONGEST = 4, 8  # bytes of the word beginnings in the lexicon
+HEAD, LONGEST = 4, 8  # bytes of the word beginnings in the lexicon; shorter words stand there whole
 EVIDENCE = (2.0, 3.0, 4.0, 5.0)  # log odds at which a stronger feature begins; feature 0 is any other word
+OFTEN, FEW = 0.03, 5  # share of toxic texts from which the lowest log odds suffice, and texts that suffice for clearer words
 NEAR = 2  # neutral words on either side of a suspicious one that belong to its sequence
 STRETCH = 24
 _WORD = re.compile(rb"[^ ]+")
@@ -107,13 +108,16 @@ def sequences(found: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def learn_lexicon(rows: DataFrame) -> dict[bytes, int]:
-    """Word beginnings with their strength of evidence, from (text, label) rows; counted in Spark."""
+    """Word beginnings and short words with their strength of evidence, from (text, label) rows; counted in Spark.
+
+    A word in few of the toxic texts counts as well, but must be rarer in clean ones, as chance alone makes some differ.
+    """
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = set(text.as_py().encode("utf-8", "replace").translate(WORD_BYTES).split())
-                found = list({w[:n] for w in words for n in range(HEAD, min(LONGEST, len(w)) + 1)}) + [b""]
+                found = list({w[:n] for w in words for n in range(min(HEAD, len(w)), min(LONGEST, len(w)) + 1)}) + [b""]
                 yield pa.record_batch({"start": pa.array(found, pa.binary()), "label": pa.array([label] * len(found), pa.int32())})
 
     counts = rows.mapInArrow(beginnings, "start binary, label int").groupBy("start").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -121,8 +125,9 @@ def learn_lexicon(rows: DataFrame) -> dict[bytes, int]:
     if not total or not total.toxic or not total.clean:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
-    often = F.col("toxic") >= max(3, 0.03 * total.toxic)  # so at most a few hundred per byte length can remain
-    rows = counts.where((F.length("start") > 0) & often).withColumn("odds", odds).where(F.col("odds") >= EVIDENCE[0]).collect()
+    often = max(3, OFTEN * total.toxic)
+    least = F.when(F.col("toxic") >= often, EVIDENCE[0]).otherwise(EVIDENCE[1])
+    rows = counts.where((F.length("start") > 0) & (F.col("toxic") >= min(FEW, often))).withColumn("odds", odds).where(F.col("odds") >= least).collect()
     return {bytes(r.start): int(np.searchsorted(EVIDENCE, r.odds, side="right")) for r in rows}
 
 

@@ -108,6 +108,15 @@ def test_quality_knows_poor_text_by_its_words(spark):
     assert [r.score > 0.7 for r in quality.score_quality(docs, model).orderBy("doc_id").collect()] == [True] * 10 + [False] * 10
 
 
+def test_rare_and_short_insults_count(spark):
+    # Texts and insults made up for the test: one insult in 2% of the toxic texts, one of three letters.
+    plain = "the house and the garden are nice "
+    rows = [(plain, 0)] * 1200 + [(plain + "you blockhead", 1)] * 288 + [(plain + "you nitwit", 1)] * 6 + [(plain + "you oaf", 1)] * 6
+    model = toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, label int"))
+    assert {b"nitwit", b"oaf"} <= set(model.lexicon)
+    assert all(model.score(f"The house, {x}!")[0] >= 0.3 for x in ("Blockhead", "nitwit", "OAF")) and model.score("An oafish garden")[0] < 0.3
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(i, 1) for i in range(1, 9)], [(99, 1), (98, 0)], [(1, 1), (2, 0)]])
 def test_nothing_is_toxic_if_nothing_was_learned(spark, tmp_dir, labels):
     docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(1, 9)] + [(None, None)], "doc_id long, text string")
