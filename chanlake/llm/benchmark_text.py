@@ -7,27 +7,37 @@ its last words are benchmark text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.sources.tables import read_table
 
 MAX_ITEM_BYTES = 16 << 20
 RESULT = ("doc_id long, n_words long, n_hit long, items array<string>, contaminated boolean, "
-          "spans array<struct<start: long, end: long>>")
+          "spans array<struct<start: long, end: long>>, n_removed long, text string")
 # Letters A-Z in lower case; other ASCII characters than letters and digits become spaces.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+_WORD = re.compile(rb"[^ ]+")
+_AFTER = re.compile(rb"[^\sA-Za-z0-9\x80-\xff]*[ \t]*")  # symbols that end a passage, and the blanks behind it
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
+def spans_of(hit: np.ndarray) -> list[tuple[int, int]]:
+    turns = np.flatnonzero(np.diff(np.r_[False, hit, False])).tolist() if hit.any() else []
+    return list(zip(turns[::2], turns[1::2]))
+
+
 class ItemAutomaton:
     """Generalised suffix automaton of all items, with the items that hold each window."""
 
@@ -81,6 +91,18 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
+    def clean(self, text: str | None, hit: np.ndarray, longest: int) -> tuple[int, str | None]:
+        """How many words lie in spans of more than `longest` hit words, and the text without these spans."""
+        spans = [(s, e) for s, e in spans_of(hit) if e - s > longest]
+        if not spans:
+            return 0, text
+        raw = text.encode("utf-8", "replace")
+        words, kept, last = [m.span() for m in _WORD.finditer(raw.translate(WORD_BYTES))], [], 0
+        for start, end in spans:
+            kept.append(raw[last:words[start][0]])
+            last = _AFTER.match(raw, words[end - 1][1]).end()
+        return sum(e - s for s, e in spans), b"".join([*kept, raw[last:]]).decode("utf-8")
+
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an occurrence of a window, and the items that have these windows."""
         hit, found = np.zeros(len(words), bool), set()
@@ -107,9 +129,18 @@ class ItemAutomaton:
         return hit, found
 
 
+def shared_automaton(items: DataFrame, item_id_col: str, item_text_col: str, window: int) -> Broadcast:
+    texts = items.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("null")), F.col(item_text_col).cast("string").alias("item_text"))
+    size = texts.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
+    if size > MAX_ITEM_BYTES:
+        raise ValueError(f"benchmark items hold {size} bytes of text; at most {MAX_ITEM_BYTES} fit one automaton: pass them in parts")
+    return items.sparkSession.sparkContext.broadcast(ItemAutomaton([tuple(x) for x in texts.collect()], window))
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-                        item_text_col: str = "text", window: int = 13, share: float = 0.05) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit, items (sorted), contaminated and spans (word positions of benchmark text).
+                        item_text_col: str = "text", window: int = 13, share: float = 0.05, longest: int = 12) -> DataFrame:
+    """Per document: doc_id, n_words, n_hit, items (sorted), contaminated, spans (word positions of benchmark text),
+    n_removed and text (without the spans of more than `longest` words, which are n_removed words).
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A window is `window` consecutive
     words of an item, or the whole of a shorter item. A document is contaminated if windows cover at least `share` of its
@@ -118,31 +149,48 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
 
     All tasks get the whole automaton, so the items may hold `MAX_ITEM_BYTES` of text in total; more raises an error.
     """
-    texts = items.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("null")), F.col(item_text_col).cast("string").alias("item_text"))
-    size = texts.agg(F.sum(F.octet_length("item_text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"benchmark items hold {size} bytes of text; at most {MAX_ITEM_BYTES} fit one automaton: pass them in parts")
-    shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton([tuple(x) for x in texts.collect()], window))
+    shared = shared_automaton(items, item_id_col, item_text_col, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hit, found = shared.value.scan(words := words_of(text.as_py()))
-                n_hit = int(hit.sum())
-                turns = np.flatnonzero(np.diff(np.r_[False, hit, False])).tolist() if n_hit else []
+                n_hit, (n_removed, left) = int(hit.sum()), shared.value.clean(text.as_py(), hit, longest)
                 rows.append({"doc_id": doc_id, "n_words": len(words), "n_hit": n_hit, "items": sorted(found), "contaminated": n_hit > 0 and n_hit >= share * len(words),
-                             "spans": [{"start": s, "end": e} for s, e in zip(turns[::2], turns[1::2])]})
+                             "spans": [{"start": s, "end": e} for s, e in spans_of(hit)], "n_removed": n_removed, "text": left})
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, RESULT)
 
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                    ("contaminated", pa.bool_()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+                    ("contaminated", pa.bool_()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                    ("n_removed", pa.int64()), ("text", pa.string())])
+
+
+def benchmark_free(text: Column, items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
+                   share: float = 0.05, longest: int = 12) -> Column:
+    """The same contaminated, n_removed and text as a column, for filters that keep all other columns.
+
+    Here text is null if nothing was removed.
+    """
+    shared = shared_automaton(items, item_id_col, item_text_col, window)
+
+    @F.pandas_udf("contaminated boolean, n_removed long, text string")
+    def clean(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            hit, _ = shared.value.scan(words_of(text))
+            n_removed, left = shared.value.clean(text, hit, longest)
+            rows.append((bool(hit.any() and hit.sum() >= share * len(hit)), n_removed, left if n_removed else None))
+        return pd.DataFrame(rows, columns=["contaminated", "n_removed", "text"])
+
+    return clean.asNondeterministic()(text.cast("string"))  # so that a filter on it does not scan each text again
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document of `documents` is text of `benchmark`, and of which items."""
+    """How much of each document of `documents` is text of `benchmark`, and of which items; a digest of what is kept."""
     out = find_benchmark_text(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
-    return out.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+    return out.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+                      "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm.benchmark_text import find_benchmark_text
+from chanlake.llm.benchmark_text import benchmark_free
 from chanlake.llm.components import saved
 from chanlake.llm.labelled import labelled_documents
 from chanlake.llm.packing import pack_documents
@@ -48,9 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents go if benchmark passages cover a twentieth of their words."""
-    found = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents go if benchmark passages cover a twentieth of their words; the others lose passages of 13 words or more."""
+    found = "benchmark_free" + "_" * max(map(len, docs.columns))  # longer than any column, so never one of them
+    out = docs.withColumn(found, benchmark_free(F.col("text"), read_table(spark, tables_dir, "benchmark"))).where(~F.col(found)["contaminated"])
+    cut, left = F.col(found)["n_removed"] > 0, F.col(found)["text"]
+    changed = {"text": left, "n_chars": F.length(left).cast(docs.schema["n_chars"].dataType)}
+    return out.withColumns({c: F.when(cut, x).otherwise(F.col(c)) for c, x in changed.items()}).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

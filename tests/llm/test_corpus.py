@@ -34,6 +34,17 @@ def test_benchmark_windows(spark):
     assert got[11].n_hit == 0 and got[13].n_hit == 0 and not got[3].contaminated
     assert (got[12].n_hit, got[12].items, got[12].contaminated) == (3, ["b", "null"], False)
     assert [tuple(s) for s in got[12].spans] == [(0, 3)]
+    assert (got[10].n_removed, got[10].text) == (14, "start end") and (got[12].n_removed, got[12].text) == (0, docs[2][1])
+
+
+def test_documents_that_stay_lose_benchmark_passages(spark, tmp_dir):
+    item = " ".join(f"word{i}" for i in range(20))
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rest = "été filler " * 300
+    docs = [(1, f"{rest}\n{item}.\n\nnext", 0), (2, item + " end", 0), (3, rest, 7), (None, None, None)]
+    got = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(docs, "doc_id long, text string, n_chars int"), tmp_dir).collect()
+    left = f"{rest}\n\n\nnext"
+    assert {r.doc_id: (r.text, r.n_chars) for r in got} == {1: (left, len(left)), 3: (rest, 7), None: (None, None)}
 
 
 def test_packing_keeps_every_token_once(spark, tokenizer_path):
