@@ -12,12 +12,13 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,10 @@ class Remembered(dict):
 
 
 class TreeTokens:
-    """Encodes and decodes by joining halves. Short strings recur, so their tokens are remembered."""
+    """Encodes and decodes by joining halves. Short strings recur, so their tokens are remembered.
+
+    As a broadcast value it lives as long as a Python worker, so later tasks know what earlier ones have seen.
+    """
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks, self.split = ranks, regex.compile(split)
@@ -59,6 +63,9 @@ class TreeTokens:
         self.windows = Remembered(self.merged)
         self.together = Remembered(self.stay)
 
+    def __reduce__(self):
+        return TreeTokens, (self.ranks, self.split.pattern)
+
     def merged(self, data: bytes) -> list[int]:
         """Merge single bytes by lowest rank, the first of equal ones."""
         n, ranks = len(data), self.ranks
@@ -120,28 +127,25 @@ class TreeTokens:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a text as little-endian 32-bit integers, in one binary value; null and empty texts have none."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
+def token_ids(text: Column, tokens: Broadcast) -> Column:
+    """The ids of a text as little-endian 32-bit integers, in one binary value; null and empty texts have none.
+
+    `tokens` is a TreeTokens that the caller has broadcast.
+    """
 
     @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = TreeTokens(shared.value)
-        for batch in texts:
-            yield pd.Series([tokens.encode(x or "") for x in batch], dtype=object)
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series([tokens.value.encode(x or "") for x in texts], dtype=object)
 
     return encode.asNondeterministic()(text.cast("string"))  # so that several uses of the column don't encode again
 
 
-def token_text(ids: Column, ranks: dict[bytes, int]) -> Column:
+def token_text(ids: Column, tokens: Broadcast) -> Column:
     """The bytes that such ids stand for. Ids may end within a character, so these are bytes, not text; null gives none."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def decode(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = TreeTokens(shared.value)
-        for batch in values:
-            yield pd.Series([tokens.decode(np.frombuffer(x or b"", "<u4")) for x in batch], dtype=object)
+    def decode(values: pd.Series) -> pd.Series:
+        return pd.Series([tokens.value.decode(np.frombuffer(x or b"", "<u4")) for x in values], dtype=object)
 
     return decode(ids)
 
@@ -149,6 +153,7 @@ def token_text(ids: Column, ranks: dict[bytes, int]) -> Column:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the ids of every text of `documents`, by the ranks in the folder TOKENIZER_DIR, and of these ids decoded."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
+    tokens = spark.sparkContext.broadcast(TreeTokens(ranks))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), tokens).alias("ids"))
     return docs.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(token_text(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                       F.sha2(token_text(F.col("ids"), tokens), 256).alias("decoded_sha256"))

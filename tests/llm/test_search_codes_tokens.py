@@ -121,6 +121,7 @@ def test_tree_tokens_match_the_library(ranks):
 
 def test_token_columns_take_odd_rows(spark, ranks):
     rows = [(1, "Hello  world", "x", 0), (2, None, None, None), (3, "", "", 1), (None, "long \n" * 20_000, "", 0), (1, "Hello  world", "x", 0)]
-    docs = spark.createDataFrame(rows, DOCS).withColumn("ids", token_ids(F.col("text"), ranks)).withColumn("again", token_text(F.col("ids"), ranks))
+    tokens = spark.sparkContext.broadcast(TreeTokens(ranks))
+    docs = spark.createDataFrame(rows, DOCS).withColumn("ids", token_ids(F.col("text"), tokens)).withColumn("again", token_text(F.col("ids"), tokens))
     assert [(r.doc_id, bytes(r.again)) for r in docs.collect()] == [(r[0], (r[1] or "").encode()) for r in rows]
     assert docs.limit(0).collect() == [] and [len(r.ids) for r in docs.where("doc_id = 2 or doc_id = 3").collect()] == [0, 0]
