@@ -15,14 +15,16 @@ def held_out(id_col: str) -> Column:
 
 
 def sample(rows: DataFrame, text_col: str, limit: int = SAMPLE_ROWS, most_bytes: int | None = None) -> DataFrame:
-    """About `limit` rows and `most_bytes` of text at most, the same rows in each run: those whose text hashes low.
+    """At most `limit` rows and about `most_bytes` of text, the same ones whenever the same files are read.
 
-    Nothing is sorted or moved.
+    Each row is drawn on its own, so many copies of one text are no more likely to exceed the limit than other rows.
+    Nothing is sorted or moved. The share leaves a margin of five standard deviations below the limit.
     """
     rows = rows.where(F.col(text_col).isNotNull())
     total, size = rows.agg(F.count("*"), F.sum(F.octet_length(text_col))).first() if most_bytes else (rows.count(), 0)
-    share = min(limit / max(total, 1), most_bytes / size if size else 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int((1 << 30) * share))
+    if total <= limit and size <= (most_bytes or 0):
+        return rows
+    return rows.sample(min(max(limit - 5 * limit ** 0.5, 1) / total, most_bytes / size if size else 1), seed=7)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, limit: int = LABELS) -> DataFrame:

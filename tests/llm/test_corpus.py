@@ -11,6 +11,7 @@ import corpus_pipeline
 from chanlake.llm import language, quality, toxicity
 from chanlake.llm.benchmark_text import find_benchmark_text
 from chanlake.llm.fingerprints import BINS, digests, entropy_bins, fingerprint_columns, likeness
+from chanlake.llm.labelled import sample
 from chanlake.llm.packing import pack_documents, pack_histogram
 
 SCHEMA = "doc_id long, text string, score string, items int"  # with names that the operators use themselves
@@ -108,6 +109,13 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert got[0].score > 0.5 > 0.3 > got[1].score and [tuple(s) for s in got[0].spans] == [(14, 23)] and len(got) == 7
 
 
+def test_training_rows_stay_within_their_limit(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 2 = 0, 'the same text', concat('text ', id)) as text")
+    found = sample(rows, "text", limit=6000).collect()
+    assert 5000 < len(found) <= 6000 and 0.4 < sum(r.text == "the same text" for r in found) / len(found) < 0.6
+    assert sample(rows.limit(50), "text", limit=50).count() == 50 and sample(rows, "text", 6000, most_bytes=13_000).count() < 2000
+
+
 def test_quality_knows_poor_text_by_its_words(spark):
     # Texts made up for the test; all words look alike.
     rng = np.random.default_rng(5)
