@@ -48,17 +48,25 @@ def _integer_ok(v: Column, sql_type: str) -> Column:
     return ~_present(v) | (integral & typed.isNotNull())
 
 
+_USUAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?$"
+_ISO_TIME = (r"^\d{4}(-?)\d\d\1\d\d([T ]\d\d(:?\d\d(:?\d\d([.,]\d+)?)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$")
+
+
 def iso_timestamp(text: Column) -> Column:
-    """An ISO 8601 date or date and time as a timestamp, in extended or basic form; NULL for any other text.
+    """An ISO 8601 date or date and time as a timestamp, in extended or basic form, with or without minutes and seconds;
+    NULL for any other text.
 
-    The form is checked first, because a cast alone also takes a bare time of day or the name of a time zone.
+    The form is checked first, because a cast alone also takes a bare time of day or the name of a time zone. Texts in the
+    usual form are cast as they are; only others are brought into it.
     """
-    wanted = text.rlike(r"^(\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
-                        r"|\d{8}(T\d{6}([.,]\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)$")
-    plain = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)(?=T|$)", "$1-$2-$3")
-    plain = F.regexp_replace(plain, r"T(\d\d)(\d\d)(\d\d)", "T$1:$2:$3")
-    plain = F.regexp_replace(F.replace(plain, F.lit(","), F.lit(".")), r"(:\d\d(?:\.\d+)?[+-]\d\d)(\d\d)$", "$1:$2")
-    return F.when(wanted, plain.try_cast("timestamp"))
+    plain = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), r"^(\d{4})-?(\d\d)-?(\d\d)", "$1-$2-$3")
+    plain = F.regexp_replace(plain, r"([T ]\d\d):?(\d\d)", "$1:$2")
+    plain = F.regexp_replace(plain, r"([T ]\d\d:\d\d):?(\d\d)", "$1:$2")
+    plain = F.regexp_replace(plain, r"([T ]\d\d)(?=[Z+-]|$)", "$1:00")
+    plain = F.regexp_replace(plain, r"([T ]\d\d:\d\d)(?=[Z+-]|$)", "$1:00")
+    plain = F.regexp_replace(plain, r"([T ].*[+-]\d\d):?(\d\d)$", "$1:$2")
+    plain = F.regexp_replace(plain, r"([T ].*[+-]\d\d)$", "$1:00")
+    return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp")).when(text.rlike(_ISO_TIME), plain.try_cast("timestamp"))
 
 
 def _element_checks(rec: Column):
@@ -104,7 +112,8 @@ def typed_lake_files(lake_files: DataFrame) -> DataFrame:
     # makes the whole invalid or gives more than one part. Each element is a value of its own, so no file is too large.
     head = F.regexp_extract(F.col("body"), r"^[ \t\n\r]*(.)", 1)
     inner = F.when(head == "[", F.col("body")).otherwise(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    whole = F.from_json(F.concat(F.lit('{"a":['), inner, F.lit("]}")), "a array<array<variant>>")
+    whole = F.from_json(F.concat(F.lit('{"a":['), inner, F.lit("]}")), "a array<array<variant>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parts = files.select("file_path", "scrape_date", "written_at", head.alias("head"), whole["a"].alias("parts"))
     one = (F.size("parts") == 1) & ((F.col("head") == "[") | (F.size(F.get("parts", F.lit(0))) == 1))
     parsed = parts.select("file_path", "scrape_date", "written_at", "head", F.when(one, F.get("parts", F.lit(0))).alias("values")) \

@@ -296,7 +296,8 @@ def approx_top_terms(facts: DataFrame, limit: int = 10, tracked: int = 10_000, s
     The sketch's counts are off by less than 4 / `tracked` of all occurrences; fewer distinct terms are counted exactly.
     """
     _check_range("limit", limit, 1, 100)
-    top = term_occurrences(facts, stop_words).agg(F.approx_top_k("term", limit, tracked).alias("top"))
+    top = term_occurrences(facts, stop_words).agg(
+        F.call_function("approx_top_k", F.col("term"), F.lit(limit), F.lit(tracked)).alias("top"))
     return top.select(F.inline("top").alias("term", "mention_count"))
 
 

@@ -12,6 +12,7 @@ BODIES = {
     '[{"message_id": 1}],[{"message_id": 2}]': "invalid_json", '{"message_id": 1},{"message_id": 2}': "invalid_json",
     '{"message_id": 1} xyz': "invalid_json", '[{"message_id": 1},': "invalid_json", "": "invalid_json", "5": "not_object",
     "[5]": "not_object", '[{"message_date": "12:30"}]': "bad_value", '[{"message_date": "2025-01-01 10:00:00 Europe/Paris"}]': "bad_value",
+    "[{'message_id': 1}]": "invalid_json", '[{"views": NaN}]': "invalid_json", '[{"message_date": "2025-01-01T10:00Z"}]': None,
 }
 
 
@@ -21,10 +22,12 @@ def test_verdict_of_each_body(spark):
     typed = typed_lake_files(files)
     got = {r.file_path: r.reason for r in typed.collect()}
     assert {body: got[f"{i}.json"] for i, body in enumerate(BODIES)} == BODIES
-    assert lake_records(typed, accepted_only=True).count() == 3
+    assert lake_records(typed, accepted_only=True).count() == 4
 
 
-@pytest.mark.parametrize("text", ["20250101T100000Z", "2025-01-01T13:00:00+0300", "2025-01-01 10:00", "2025-01-01T10:00:00.000Z"])
+@pytest.mark.parametrize("text", ["20250101T100000Z", "2025-01-01T13:00:00+0300", "2025-01-01 10:00", "2025-01-01T10:00:00.000Z",
+                                  "2025-01-01T10:00Z", "2025-01-01T13:00+03:00", "2025-01-01T13:00+0300", "2025-01-01T07-03", "20250101T1000Z", "2025-01-01T10",
+                                  "2025-01-01T10:00:00,000", "2025-01-01T15:30:00+05:30"])
 def test_iso_forms(spark, text):
     got = spark.createDataFrame([(text,)], "t string").select(iso_timestamp(F.col("t")).cast("string")).first()[0]
     assert got == "2025-01-01 10:00:00"
