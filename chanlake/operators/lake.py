@@ -265,10 +265,10 @@ RAW_MESSAGE_COLUMNS = ("message_id", "channel_name", "message_date", "message_te
                        "views", "forwards", "raw_json", "source_file", "source_pos", "loaded_at")
 
 
-def raw_message_rows(inserted: DataFrame, loaded_at) -> DataFrame:
-    """Shape inserted records as raw message rows stamped with `loaded_at`; columns they lack are left out."""
+def raw_message_rows(inserted: DataFrame, loaded_at, more=()) -> DataFrame:
+    """Shape inserted records as raw message rows stamped with `loaded_at`, and the columns `more`; missing ones are left out."""
     cols = [c for c in RAW_MESSAGE_COLUMNS if c in inserted.columns and c != "loaded_at"]
-    return inserted.select(*cols, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    return inserted.select(*cols, F.lit(loaded_at).cast("timestamp").alias("loaded_at"), *more)
 
 
 def load_report(typed_files: DataFrame, inserted: DataFrame) -> DataFrame:

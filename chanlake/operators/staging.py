@@ -29,7 +29,7 @@ def clean_messages(raw: DataFrame) -> DataFrame:
 
     One select over the raw columns: `has_image` reads the untrimmed path, so a path of ' '
     gives a NULL image_path and has_image true. Raw rows read without their texts give staged rows without
-    message_text and message_length.
+    message_text and message_length. A column `change`, which marks added and withdrawn rows, stays.
     """
     text = _trim_spaces(F.col("message_text"))
     with_text = "message_text" in raw.columns
@@ -42,7 +42,7 @@ def clean_messages(raw: DataFrame) -> DataFrame:
         F.greatest(F.coalesce(F.col("forwards"), F.lit(0)), F.lit(0)).cast("int").alias("forwards"),
         *([F.coalesce(F.char_length(text), F.lit(0)).cast("int").alias("message_length")] if with_text else []),
         (F.col("image_path").isNotNull() & (F.col("image_path") != "")).alias("has_image"),
-        "loaded_at",
+        "loaded_at", *(["change"] if "change" in raw.columns else []),
     )
 
 

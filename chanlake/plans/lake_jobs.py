@@ -11,7 +11,8 @@ from chanlake.operators import lake
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
-from chanlake.sources.tables import current_build, new_build, path_exists, publish, read_runs, stored
+from chanlake.sources.key_index import index_load, index_path, stored_keys
+from chanlake.sources.tables import current_build, finished_parts, new_build, publish, read_runs, stored
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,19 +38,18 @@ def ingest_lake(spark: SparkSession, lake_files: DataFrame, table_path: str, loa
     """Load lake files into the raw message table at `table_path` (Parquet, one partition per load).
 
     Stored rows win over incoming ones and each new key is inserted once, so a second load of the
-    same files inserts no keyed row. The run's rows go to their own `load_id` partition, written in
+    same files inserts no keyed row. Of the keys stored before, only the buckets that the incoming ones fall in are read. The run's rows go to their own `load_id` partition, written in
     overwrite mode, so retrying a failed run replaces its partial output instead of duplicating it.
     Rejected files and the load report are written beside the run. Bodies are parsed once, into the shared folder.
     Returns the written DataFrames, read back.
     """
     parsed = stored(lake.parsed_rows(lake.typed_lake_files(lake_files)), "parsed-lake")
-    existing = None
-    if path_exists(spark, table_path):
-        existing = (read_runs(spark, table_path).where(F.col("load_id") != run_id)
-                    .select("message_id", "channel_name"))
-    inserted = lake.new_messages(lake.parsed_records(parsed), existing)
+    records = lake.parsed_records(parsed)
+    inserted = lake.new_messages(records, stored_keys(spark, table_path, records, run_id))
     rows = lake.raw_message_rows(inserted, loaded_at)
     rows.write.mode("overwrite").parquet(os.path.join(table_path, f"load_id={run_id}"))
+    if f"load_id={run_id}" in finished_parts(spark, index_path(table_path)):  # of this run's first try
+        index_load(spark, table_path, f"load_id={run_id}")
     written = spark.read.parquet(os.path.join(table_path, f"load_id={run_id}"))
     files = lake.parsed_files(parsed)
     lake.rejected_files(files).write.mode("overwrite").parquet(os.path.join(run_dir, "rejected_files"))

@@ -37,7 +37,7 @@ def _ingest(spark: SparkSession, tables_dir: str, run_dir: str, loaded_at=DEFAUL
 def stream_ingest_message_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the lake as a file stream; returns the raw message table it built."""
     paths = _ingest(spark, tables_dir, new_run_folder(spark, "stream-ingest"))
-    return spark.read.schema(S.RAW_TABLE_SCHEMA).parquet(paths["raw_messages"]).select(
+    return S.current_messages(spark, paths["raw_messages"]).select(
         "message_id", "channel_name", "message_date", "message_text", "has_media", "image_path", "views",
         "forwards", "source_file", "source_pos")
 
@@ -45,7 +45,7 @@ def stream_ingest_message_lake(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_lake_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file load counts written by each micro-batch of the streaming ingest."""
     paths = _ingest(spark, tables_dir, new_run_folder(spark, "stream-report"))
-    return spark.read.parquet(paths["load_report"]).select("file_path", "status", "records", "inserted", "skipped")
+    return S.current_report(spark, paths["load_report"]).select("file_path", "status", "records", "inserted", "skipped")
 
 
 def stream_channel_daily_activity(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:

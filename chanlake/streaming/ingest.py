@@ -12,13 +12,14 @@ from chanlake.functions.text import STOP_WORDS, is_stop_word, terms
 from chanlake.operators import lake
 from chanlake.operators.staging import stage_messages
 from chanlake.sources.lake import lake_file_rows
+from chanlake.sources.key_index import stored_keys
 from chanlake.sources.tables import is_file, path_exists, stored
 
 LAKE_LISTING_SCHEMA = "file_path string, scrape_date date, written_at timestamp, body string"
 RAW_TABLE_SCHEMA = ("message_id bigint, channel_name string, message_date timestamp, message_text string, "
                     "has_media boolean, image_path string, views int, forwards int, raw_json string, "
-                    "source_file string, source_pos int, loaded_at timestamp, load_id string")
-# Landing order: a record is inserted only if its key is new and it is the first such record here.
+                    "source_file string, source_pos int, loaded_at timestamp, landed_at timestamp, change int, load_id string")
+# Landing order: of all records with one key, the table holds the first.
 LANDING_ORDER = ("written_at", "source_file", "source_pos")
 
 
@@ -54,12 +55,17 @@ def lake_listing_stream(spark: SparkSession, path: str, files_per_trigger: int |
 
 
 class LakeIngestBatch:
-    """The work of one micro-batch: load its files against the raw table stored so far.
+    """The work of one micro-batch: load its files into a raw table that grows by changes.
 
-    Each batch writes its inserted rows to `load_id=<batch>` and its per-file report to the same
-    partition of the report table, both in overwrite mode, and reads stored keys excluding its own
-    partition. A batch replayed after a failure therefore ends in the same state. If its rows were finished before, their
-    files stay as they are: streams that follow the table would take new files for new messages.
+    The table holds, of each message, the record that landed first, whatever batch brings it. A batch adds rows (`change`
+    1). Where it brings an earlier landing of a stored message, it also withdraws the stored row by a copy with `change`
+    -1, so whoever sums up changes ends with the same figures for any order of batches. `current_messages` reads the rows
+    that are left, `current_report` the counts for each file.
+
+    Each batch writes its rows to `load_id=<batch>` and its report to the same partition of the report table, both in
+    overwrite mode, and compares with what other batches stored. A batch replayed after a failure therefore ends in the same
+    state. If its rows were finished before, their files stay as they are: streams that follow the table would take new
+    files for new changes.
     """
 
     def __init__(self, table_path: str, report_path: str, loaded_at):
@@ -73,24 +79,57 @@ class LakeIngestBatch:
         part = os.path.join(self.table_path, f"load_id={load_id}")
         parsed = stored(lake.parsed_rows(lake.typed_lake_files(batch)), "parsed-lake")
         if not path_exists(spark, os.path.join(part, "_SUCCESS")):
-            existing = None
-            if path_exists(spark, self.table_path):
-                existing = (spark.read.schema(RAW_TABLE_SCHEMA).parquet(self.table_path)
-                            .where(F.col("load_id") != load_id).select("message_id", "channel_name"))
-            inserted = lake.new_messages(lake.parsed_records(parsed), existing, LANDING_ORDER)
-            lake.raw_message_rows(inserted, self.loaded_at).write.mode("overwrite").parquet(part)
+            self.changes(lake.parsed_records(parsed), load_id).write.mode("overwrite").parquet(part)
         per_file = spark.read.parquet(part).groupBy(F.col("source_file").alias("file_path")).agg(
-            F.count(F.lit(1)).alias("inserted"))
+            F.sum("change").cast("long").alias("inserted"))
         accepted = F.col("reason").isNull()
         report = (lake.parsed_files(parsed)
                   .select("file_path", F.when(accepted, "accepted").otherwise("rejected").alias("status"),
                           F.when(accepted, F.col("n_records")).otherwise(0).cast("long").alias("records"))
-                  .join(per_file, "file_path", "left")
-                  .select("file_path", "status", "records",
+                  .join(per_file, "file_path", "full")  # files of earlier batches may lose rows
+                  .select("file_path", "status", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
                           F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted")))
         report = report.withColumn("skipped", F.col("records") - F.col("inserted"))
         report.write.mode("overwrite").parquet(os.path.join(self.report_path, f"load_id={load_id}"))
 
+    def changes(self, records: DataFrame, load_id: str) -> DataFrame:
+        """Rows that these records add to the table, and copies of the stored rows that they replace."""
+        spark = records.sparkSession
+        keys, place = ["message_id", "channel_name"], ["source_file", "source_pos"]
+        keyed = F.col("message_id").isNotNull() & F.col("channel_name").isNotNull()
+        # Keys and places decide; whole records move only once that is known.
+        first = records.where(keyed).groupBy(*keys).agg(F.min(F.struct(*LANDING_ORDER)).alias("first"))
+        entries = stored_keys(spark, self.table_path, records, load_id)
+        if entries is None:
+            wanted, replaced = first, None
+        else:
+            order = F.struct(F.col("landed_at").alias("written_at"), *place)
+            held = entries.groupBy(*keys).agg(F.min(order).alias("held"), F.min_by("load_id", order).alias("load_id"))
+            wanted = stored(first.join(held, keys, "left").where("held is null or first < held"), "earlier-landings")
+            replaced = wanted.where("held is not null").select("load_id", *[F.col(f"held.{c}") for c in place])
+        chosen = (records.where(keyed).join(wanted.select(*[F.col(f"first.{c}") for c in place]), place, "left_semi")
+                  .unionByName(records.where(~keyed)))
+        added = lake.raw_message_rows(chosen.withColumn("landed_at", F.col("written_at")), self.loaded_at, ["landed_at"]).withColumn("change", F.lit(1))
+        if replaced is None or replaced.isEmpty():
+            return added
+        table = spark.read.schema(RAW_TABLE_SCHEMA).parquet(self.table_path).where("change = 1")
+        loads = [r[0] for r in replaced.select("load_id").distinct().collect()]  # other loads' folders are not read
+        withdrawn = table.where(F.col("load_id").isin(loads)).join(replaced, ["load_id", *place], "left_semi")
+        return added.unionByName(withdrawn.drop("load_id").withColumn("change", F.lit(-1)))
+
+
+def current_messages(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows of a streamed raw table without those that a later batch withdrew."""
+    rows = spark.read.schema(RAW_TABLE_SCHEMA).parquet(table_path)
+    withdrawn = rows.where("change < 0").select("source_file", "source_pos")
+    return rows.where("change > 0").join(withdrawn, ["source_file", "source_pos"], "left_anti").drop("change", "load_id")
+
+
+def current_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """Per file: status, records, and how many of them the table holds now or skips."""
+    return spark.read.parquet(report_path).groupBy("file_path").agg(
+        F.max("status").alias("status"), *[F.sum(c).cast("long").alias(c) for c in ("records", "inserted", "skipped")])
+
 
 def start_lake_ingest(listing: DataFrame, table_path: str, report_path: str, checkpoint: str, loaded_at,
                       available_now: bool = True) -> StreamingQuery:
@@ -102,7 +141,7 @@ def start_lake_ingest(listing: DataFrame, table_path: str, report_path: str, che
 
 
 def raw_table_stream(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stream the rows appended to the raw message table."""
+    """Stream the changes of the raw message table: added and withdrawn rows."""
     return spark.readStream.schema(RAW_TABLE_SCHEMA).parquet(table_path)
 
 
@@ -124,10 +163,11 @@ def _start_snapshot(df: DataFrame, path: str, checkpoint: str, available_now: bo
 
 
 def daily_activity_counts(raw_rows: DataFrame, as_of) -> DataFrame:
-    """Per (channel, UTC day): messages and cleaned views of raw rows passing staging. Works on streams."""
+    """Per (channel, UTC day): messages and cleaned views of raw rows passing staging, less withdrawn ones. Works on streams."""
     staged = stage_messages(raw_rows.drop("load_id"), as_of)
     return staged.groupBy("channel_name", F.to_date("message_date").alias("d")).agg(
-        F.count(F.lit(1)).alias("message_count"), F.sum(F.col("views").cast("long")).alias("total_views"))
+        F.sum("change").cast("long").alias("message_count"),
+        F.sum(F.col("views").cast("long") * F.col("change")).alias("total_views")).where("message_count > 0")
 
 
 def start_daily_activity(spark: SparkSession, table_path: str, out_path: str, checkpoint: str, as_of,
@@ -141,12 +181,12 @@ def start_daily_activity(spark: SparkSession, table_path: str, out_path: str, ch
 
 
 def term_counts(raw_rows: DataFrame, as_of, stop_words=STOP_WORDS) -> DataFrame:
-    """Mention counts per term of raw rows passing staging (trimmed text). Works on streams."""
+    """Mention counts per term of raw rows passing staging (trimmed text), less withdrawn ones. Works on streams."""
     staged = stage_messages(raw_rows.drop("load_id"), as_of)
     tokens = staged.where(F.col("message_text").isNotNull()).select(
-        F.explode(terms(F.col("message_text"))).alias("term"))
+        F.explode(terms(F.col("message_text"))).alias("term"), "change")
     return tokens.where(~is_stop_word(F.col("term"), stop_words)).groupBy("term").agg(
-        F.count(F.lit(1)).alias("mention_count"))
+        F.sum("change").cast("long").alias("mention_count")).where("mention_count > 0")
 
 
 def start_term_counts(spark: SparkSession, table_path: str, out_path: str, checkpoint: str, as_of,

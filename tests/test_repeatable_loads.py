@@ -1,6 +1,7 @@
 """Loads and reports that are run again: replayed batches, a second load of one table, and what is read and shuffled."""
 
 import datetime as dt
+import json
 import os
 import re
 
@@ -11,10 +12,11 @@ from chanlake.operators.staging import stage_messages
 from chanlake.plans import lake_jobs, warehouse_jobs
 from chanlake.plans.warehouse import build_warehouse
 from chanlake.sources import detections_csv as dcsv
+from chanlake.sources.key_index import stored_keys
 from chanlake.sources.lake import read_lake_directory, write_message_lake
 from chanlake.sources.tables import current_build, new_build, publish
 from chanlake.streaming import ingest as S
-from tests.lake_fixture import golden_lake
+from tests.lake_fixture import LAKE_SCHEMA, golden_lake
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -48,6 +50,27 @@ def test_second_load_into_one_table_adds_no_keyed_row(spark, tmp_dir):
     assert keyed[0] and len(keyed[0]) == len(keyed[1])
 
 
+def test_load_reads_only_buckets_of_its_own_keys(spark, tmp_dir):
+    # Made-up lake files for the test: one with many channels, then a small one.
+    body = lambda ids, name: json.dumps([{"message_id": i, "channel_name": name.format(i)} for i in ids])
+    files = lambda path, text: spark.createDataFrame([(path, None, dt.datetime(2025, 1, 1), text)], LAKE_SCHEMA)
+    table = os.path.join(tmp_dir, "raw_messages")
+    lake_jobs.ingest_lake(spark, files("a.json", body(range(3000), "channel {}")), table, AS_OF, "first", f"{tmp_dir}/1")
+    small = files("b.json", body([7, 8, 9, 10_000], "channel 7"))
+    keys = stored_keys(spark, table, lake.lake_records(lake.typed_lake_files(small)), "second")
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(\d+,\d+\)", plan)
+    assert 1 <= keys.select(F.input_file_name()).distinct().count() <= 2 and keys.count() < 60
+    out = lake_jobs.ingest_lake(spark, small, table, AS_OF, "second", f"{tmp_dir}/2")
+    assert sorted(r.message_id for r in out["inserted"].collect()) == [8, 9, 10_000] and out["table"].count() == 3003
+    # A run that is repeated with more files after a later one has begun is indexed again.
+    third = lake_jobs.ingest_lake(spark, small, table, AS_OF, "third", f"{tmp_dir}/3")
+    assert third["inserted"].count() == 0
+    more = files("c.json", body([20_000], "channel 7"))
+    lake_jobs.ingest_lake(spark, small.union(more), table, AS_OF, "second", f"{tmp_dir}/2")
+    assert lake_jobs.ingest_lake(spark, more, table, AS_OF, "fourth", f"{tmp_dir}/4")["inserted"].count() == 0
+
+
 def test_channel_filter_comes_before_deduplication_and_no_text_is_read(spark):
     plan = _plan(reports.channel_daily_activity(stage_messages(_raw(spark, with_text=False), AS_OF), "CheMed123"))
     below = plan[plan.index("min_by"):]

@@ -85,6 +85,23 @@ def test_stream_equals_batch_across_batches_and_restart(spark, tmp_dir):
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in reports.top_terms(staged, 10).collect()]
 
 
+def test_any_order_of_batches_gives_one_table_and_one_set_of_reports(spark, tmp_dir):
+    rows = lake_rows(GOLDEN, TRUNCATED)
+    results = []
+    for name, batches in (("forward", [rows[:1], rows[1:3], rows[3:]]), ("backward", [rows[4:], rows[2:4], rows[:2]]), ("at once", [rows])):
+        table, report, activity, counts, *ckpts = (os.path.join(tmp_dir, name, x) for x in ("raw", "report", "activity", "terms", "c1", "c2"))
+        ingest = S.LakeIngestBatch(table, report, AS_OF)
+        for i, batch in enumerate(batches):
+            ingest(spark.createDataFrame(batch, LAKE_SCHEMA), i)
+            if i in (0, len(batches) - 1):  # the running reports see rows before and after they are withdrawn
+                S.start_daily_activity(spark, table, activity, ckpts[0], AS_OF).awaitTermination()
+                S.start_term_counts(spark, table, counts, ckpts[1], AS_OF).awaitTermination()
+        results.append([_rows(S.current_messages(spark, table)), *(sorted(map(repr, df.collect())) for df in (
+            S.current_report(spark, report), spark.read.parquet(activity), spark.read.parquet(counts)))])
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == _rows(_batch_reference(spark, rows)) and results[0][2]
+
+
 def test_stream_from_landing_folder_equals_batch(spark, tmp_dir):
     from chanlake.sources.lake import read_lake_directory, write_message_lake
     # Made-up lake records for the test, landed with the lake writer.
@@ -100,7 +117,7 @@ def test_stream_from_landing_folder_equals_batch(spark, tmp_dir):
     table, report = os.path.join(tmp_dir, "raw"), os.path.join(tmp_dir, "report")
     stream = S.lake_directory_stream(spark, root, json_lines=True, files_per_trigger=1)
     S.start_lake_ingest(stream, table, report, os.path.join(tmp_dir, "ckpt"), AS_OF).awaitTermination()
-    got = spark.read.schema(S.RAW_TABLE_SCHEMA).parquet(table)
+    got = S.current_messages(spark, table)  # the later landing may have come first
     batch = lake.lake_records(lake.typed_lake_files(read_lake_directory(spark, root, json_lines=True)))
     assert got.count() == 2 and batch.count() == 3
     assert {(r.message_id, r.channel_name) for r in got.collect()} == {(1, "A"), (2, "b")}
