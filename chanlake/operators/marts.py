@@ -31,29 +31,43 @@ def channel_type(name: Column, rules=CHANNEL_TYPE_RULES, default: str = DEFAULT_
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def dim_channels(staged: DataFrame) -> DataFrame:
-    """One row per channel: key, type, first and last post, post count and mean views.
-
-    The mean is exact and rounded half away from zero to 2 places. The key is the 1-based position of
-    the name in binary order; it is numbered over the per-channel aggregate (one row per channel),
-    so the single ordered window sees only as many rows as there are channels.
-    """
-    per_channel = staged.groupBy("channel_name").agg(
+def channel_totals(staged: DataFrame) -> DataFrame:
+    """Per channel: first and last post, posts and views. Totals of several sets of messages add up (`merged_totals`)."""
+    return staged.groupBy("channel_name").agg(
         F.min("message_date").alias("first_post_date"),
         F.max("message_date").alias("last_post_date"),
-        F.count(F.lit(1)).alias("total_posts"),
+        F.count(F.lit(1)).cast("long").alias("total_posts"),
         F.sum(F.col("views").cast("long")).alias("views_sum"),
     )
-    return per_channel.select(
+
+
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per channel from totals of several sets of messages."""
+    return totals.groupBy("channel_name").agg(
+        F.min("first_post_date").alias("first_post_date"), F.max("last_post_date").alias("last_post_date"),
+        F.sum("total_posts").alias("total_posts"), F.sum("views_sum").alias("views_sum"))
+
+
+def channels_of(totals: DataFrame) -> DataFrame:
+    """The channel dimension from one row of totals per channel.
+
+    The mean is exact and rounded half away from zero to 2 places. The key is the 1-based position of
+    the name in binary order; the single ordered window sees only as many rows as there are channels.
+    """
+    return totals.select(
         F.row_number().over(Window.orderBy("channel_name")).cast("long").alias("channel_key"),
         "channel_name",
         channel_type(F.col("channel_name")).alias("channel_type"),
-        "first_post_date", "last_post_date",
-        F.col("total_posts").cast("long").alias("total_posts"),
+        "first_post_date", "last_post_date", "total_posts",
         mean_half_away(F.col("views_sum"), F.col("total_posts")).alias("avg_views"),
     )
 
 
+def dim_channels(staged: DataFrame) -> DataFrame:
+    """One row per channel of the staged messages: key, type, first and last post, post count and mean views."""
+    return channels_of(channel_totals(staged))
+
+
 def date_spine(staged: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest message date, inclusive; no messages give no days."""
     bounds = staged.agg(F.min(D.utc_date(F.col("message_date"))).alias("lo"),

@@ -14,6 +14,7 @@ from chanlake.plans.common import (DEFAULT_RUN_TIME, detector_results, lake_file
                                    staged_messages)
 from chanlake.plans.detection_jobs import export_lines, load_exports
 from chanlake.plans.lake_jobs import ingest_lake
+from chanlake.plans.monthly import NO_MONTH, MonthlyWarehouse
 from chanlake.plans.post_jobs import land_posts
 from chanlake.plans.warehouse import MART_NAMES, build_warehouse, mart_sizes, table_sizes
 from chanlake.session import new_run_folder
@@ -166,6 +167,26 @@ def update_warehouse(spark: SparkSession, tables_dir: str, cutoff="2025-01-01 00
                                                                     "table_name")
 
 
+def refresh_changed_months(spark: SparkSession, tables_dir: str, cutoff="2025-01-01 00:00:00", as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """Two loads into one warehouse, on what had landed before `cutoff` and then on everything, with a refresh after each.
+
+    Returns, for each fact table and month, its rows after either refresh and whether the second one replaced the month.
+    """
+    root = new_run_folder(spark, "monthly")
+    files, results = lake_files(spark, tables_dir), detector_results(spark, tables_dir)
+    before, warehouse, states = F.lit(cutoff).cast("timestamp"), MonthlyWarehouse(spark, root), []
+    for run, landed, detected in (("first", files.where(F.col("written_at") < before), results.where(F.col("processed_at") < before)),
+                                  ("second", files, results)):
+        ingest_lake(spark, landed, os.path.join(root, "raw_messages"), as_of, run, os.path.join(root, "runs", run))
+        append_new_detections(spark, detected, os.path.join(root, "raw_detections"), as_of, run)
+        states.append(warehouse.refresh(as_of)["months"])
+    first, second = states
+    rows = [(name, None if month == NO_MONTH else f"{month}-01", first[name].get(month, {"rows": 0})["rows"], now["rows"], first[name].get(month) != now)
+            for name, months in second.items() for month, now in sorted(months.items())]
+    found = spark.createDataFrame(rows, "table_name string, month string, rows_before long, rows_after long, replaced boolean")
+    return found.withColumn("month", F.to_date("month"))
+
+
 def collect_posts_to_warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """The whole chain from exported posts: land them as lake files, load those files, build and check the marts.
 

@@ -45,10 +45,10 @@ def stored_keys(spark: SparkSession, table_path: str, incoming: DataFrame, load_
     At most BUCKETS numbers come to the driver. They become a partition filter, so other buckets are not read.
     """
     own = f"load_id={load_id}"
-    loads = finished_parts(spark, table_path) - {own}
+    loads = finished_parts(spark, table_path).keys() - {own}
     if not loads:
         return None
-    for load in sorted(loads - finished_parts(spark, index_path(table_path))):
+    for load in sorted(loads - finished_parts(spark, index_path(table_path)).keys()):
         index_load(spark, table_path, load)
     keyed = incoming.where("message_id is not null and channel_name is not null")
     buckets = sorted(r[0] for r in keyed.select(key_bucket()).distinct().collect())

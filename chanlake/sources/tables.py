@@ -59,11 +59,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def finished_parts(spark: SparkSession, path: str) -> set[str]:
-    """Names of the folders right below `path` whose writing was finished, such as 'load_id=7'."""
+def finished_parts(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names of the folders right below `path` whose writing was finished, such as 'load_id=7', and when that was."""
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "*", "_SUCCESS"))
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    return {mark.getPath().getParent().getName() for mark in found or []}
+    return {mark.getPath().getParent().getName(): mark.getModificationTime() for mark in found or []}
 
 
 PUBLISHED = "_PUBLISHED"
