@@ -207,6 +207,27 @@ def image_category_counts(detection_facts: DataFrame) -> DataFrame:
         F.countDistinct("message_id").alias("messages"))
 
 
+_CATEGORY = ("channel_name", "image_category")
+
+
+def category_bitmaps(detection_facts: DataFrame) -> DataFrame:
+    """Which messages show which image category: a bitmap for each block of 32,768 message ids.
+
+    Bitmaps of several loads can be merged, where counts of distinct messages can't be added up.
+    """
+    rows = detection_facts.select(*_CATEGORY, F.bitmap_bucket_number("message_id").alias("block"), F.bitmap_bit_position("message_id").alias("bit"))
+    return rows.groupBy(*_CATEGORY, "block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+
+
+def merged_category_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(*_CATEGORY, "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def category_counts_of_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """The same rows as `image_category_counts`, from merged bitmaps alone."""
+    return bitmaps.groupBy(*_CATEGORY).agg(F.sum(F.bitmap_count("bits")).alias("messages"))
+
+
 CATEGORY_COUNT_COLUMNS = tuple(f"{c}_count" for c in IMAGE_CATEGORIES)
 
 
@@ -290,15 +311,33 @@ def orphan_detections(detection_facts: DataFrame) -> DataFrame:
         F.countDistinct("processed_at").alias("runs"))
 
 
-def approx_top_terms(facts: DataFrame, limit: int = 10, tracked: int = 10_000, stop_words=STOP_WORDS) -> DataFrame:
-    """The `limit` most mentioned terms from one pass, with at most `tracked` counters in each task.
+TRACKED_TERMS = 10_000
+
+
+def term_sketch(facts: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
+    """One row, `sketch`: about how often each term of these messages is mentioned, with bounded memory in each task.
 
-    The sketch's counts are off by less than 4 / `tracked` of all occurrences; fewer distinct terms are counted exactly.
+    Counts are off by less than 4 / `TRACKED_TERMS` of all occurrences; fewer distinct terms are counted exactly.
     """
+    return term_occurrences(facts, stop_words).agg(
+        F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(TRACKED_TERMS)).alias("sketch"))
+
+
+def merged_term_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch for all messages that the given ones describe, within the same error; no message is read again."""
+    return sketches.agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_TERMS)).alias("sketch"))
+
+
+def top_terms_of_sketch(sketch: DataFrame, limit: int = 10) -> DataFrame:
+    """The `limit` (1-100) most mentioned terms by a sketch: term, mention_count."""
     _check_range("limit", limit, 1, 100)
-    top = term_occurrences(facts, stop_words).agg(
-        F.call_function("approx_top_k", F.col("term"), F.lit(limit), F.lit(tracked)).alias("top"))
-    return top.select(F.inline("top").alias("term", "mention_count"))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(limit))
+    return sketch.select(F.inline(top).alias("term", "mention_count"))
+
+
+def approx_top_terms(facts: DataFrame, limit: int = 10, stop_words=STOP_WORDS) -> DataFrame:
+    """The `limit` most mentioned terms from one pass; see `term_sketch` for the error."""
+    return top_terms_of_sketch(term_sketch(facts, stop_words), limit)
 
 
 def channel_engagement_weekly(facts: DataFrame) -> DataFrame:

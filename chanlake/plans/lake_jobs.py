@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.operators import lake
+from chanlake.operators.posts import first_fetches
 from chanlake.operators.staging import source_rule_violations as rule_violations
 from chanlake.plans.common import DEFAULT_RUN_TIME, lake_files, raw_messages, typed_files
 from chanlake.session import new_run_folder
 from chanlake.sources.key_index import index_load, index_path, stored_keys
-from chanlake.sources.tables import current_build, finished_parts, new_build, publish, read_runs, stored
+from chanlake.sources.tables import current_build, finished_parts, new_build, publish, read_runs, read_table, stored
 
 
 def parse_lake_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,36 @@ def ingest_message_lake(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_
     return out["table"].select(*lake.RAW_MESSAGE_COLUMNS)
 
 
+def append_lost_posts(spark: SparkSession, posts: DataFrame, table_path: str, loaded_at, run_id: str) -> DataFrame:
+    """Append to the raw message table the exported posts that it lacks, as their first fetch had them; returns these rows.
+
+    They have no source file. Later loads of the lake treat them like any stored message, and a second run adds nothing.
+    """
+    records = first_fetches(posts)
+    known = stored_keys(spark, table_path, records, run_id)
+    if known is not None:
+        records = records.join(known.select("message_id", "channel_name"), ["message_id", "channel_name"], "left_anti")
+    rows = records.select("*", F.to_json(F.struct(*lake.RECORD_COLUMNS)).alias("raw_json"), F.lit(None).cast("string").alias("source_file"),
+                          F.lit(None).cast("int").alias("source_pos"))
+    path = os.path.join(table_path, f"load_id={run_id}")
+    lake.raw_message_rows(rows, loaded_at).write.mode("overwrite").parquet(path)
+    if f"load_id={run_id}" in finished_parts(spark, index_path(table_path)):
+        index_load(spark, table_path, f"load_id={run_id}")
+    return spark.read.parquet(path)
+
+
+def recover_lost_posts(spark: SparkSession, tables_dir: str, loaded_at=DEFAULT_RUN_TIME, target: str | None = None) -> DataFrame:
+    """Load the lake, then insert exported posts that never got through it: their file was rejected, replaced or never written.
+
+    Returns the recovered messages. The table lies under `target` and keeps what earlier loads stored.
+    """
+    run_dir = new_run_folder(spark, "recover")
+    table, run = os.path.join(target or run_dir, "raw_messages"), os.path.basename(run_dir)
+    ingest_lake(spark, lake_files(spark, tables_dir), table, loaded_at, run, run_dir)
+    rows = append_lost_posts(spark, read_table(spark, tables_dir, "channel_posts"), table, loaded_at, f"{run}-posts")
+    return rows.select(*lake.RECORD_COLUMNS, "loaded_at")
+
+
 def store_newest_versions(spark: SparkSession, lake_files: DataFrame, root: str) -> DataFrame:
     """Bring the table of newest message versions under `root` up to date with some lake files; returns it.
 
@@ -102,7 +133,7 @@ def update_stored_messages(spark: SparkSession, tables_dir: str, target: str | N
 
 def source_rule_violations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """Raw message rows that staging drops or repairs, naming every broken rule."""
-    return rule_violations(raw_messages(spark, tables_dir, with_json=False), as_of)
+    return rule_violations(raw_messages(spark, tables_dir, with_json=False, with_text=False), as_of)
 
 
 def _valid_keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chanlake.operators import marts, quality
 from chanlake.operators.detections import RAW_DETECTION_COLUMNS, detection_rows, raw_detection_rows
+from chanlake.operators.staging import stage_messages
 from chanlake.plans.common import (DEFAULT_RUN_TIME, detector_results, lake_files, raw_detections, raw_messages,
                                    staged_messages)
 from chanlake.plans.detection_jobs import export_lines, load_exports
@@ -19,7 +20,7 @@ from chanlake.plans.post_jobs import land_posts
 from chanlake.plans.warehouse import MART_NAMES, build_warehouse, mart_sizes, table_sizes
 from chanlake.session import new_run_folder
 from chanlake.sources.lake import read_lake_directory
-from chanlake.sources.tables import new_build, path_exists, publish, read_runs
+from chanlake.sources.tables import new_build, path_exists, publish, read_runs, stored
 
 
 def build_staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
@@ -29,12 +30,12 @@ def build_staged_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RU
 
 def build_dim_channels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """The channel dimension of the staged messages."""
-    return marts.dim_channels(staged_messages(spark, tables_dir, as_of))
+    return marts.dim_channels(staged_messages(spark, tables_dir, as_of, with_text=False))
 
 
 def build_dim_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """The calendar dimension spanning the staged message dates."""
-    return marts.dim_dates(staged_messages(spark, tables_dir, as_of))
+    return marts.dim_dates(staged_messages(spark, tables_dir, as_of, with_text=False))
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, label: str = "warehouse") -> dict:
@@ -67,9 +68,12 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME)
 
 
 def unique_violations(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
-    """Repeated values in the dimensions' unique columns and in the raw message key."""
-    raw = raw_messages(spark, tables_dir, with_json=False)
-    staged = staged_messages(spark, tables_dir, as_of)
+    """Repeated values in the dimensions' unique columns and in the raw message key.
+
+    The lake is parsed once; the raw rows are stored without their texts, and all five checks start from there.
+    """
+    raw = stored(raw_messages(spark, tables_dir, with_json=False, with_text=False), "raw-messages")
+    staged = stage_messages(raw, as_of)
     channels = marts.dim_channels(staged)
     dates = marts.dim_dates(staged)
     return quality.unique_violation_values([

@@ -134,3 +134,17 @@ def test_detect_objects_isolates_unreadable_photos(spark, data_root):
         data = files[r.image_path]
         readable = data[:2] == b"\xff\xd8" and data[-2:] == b"\xff\xd9"
         assert (r.error is None) == readable, r.image_path
+
+
+def test_lost_posts_are_recovered_once(spark, data_root, tmp_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    got = lake_jobs.recover_lost_posts(spark, tables, target=tmp_dir).collect()
+    posts = {}
+    for p in spark.read.parquet(os.path.join(tables, "channel_posts.parquet")).orderBy(F.desc("fetched_at")).collect():
+        posts[p.post_id, p.channel] = p  # the earliest fetch stays
+    landed = {(r.message_id, r.channel_name) for r in lake_jobs.ingest_message_lake(spark, tables).select("message_id", "channel_name").collect()}
+    assert {(r.message_id, r.channel_name) for r in got} == posts.keys() - landed and len(got) == len(posts.keys() - landed) > 0
+    for r in got:
+        p = posts[r.message_id, r.channel_name]
+        assert (r.message_date, r.message_text, r.views, r.forwards, r.has_media) == (p.posted_at, p.text, p.views, p.forwards, p.photo is not None)
+    assert lake_jobs.recover_lost_posts(spark, tables, target=tmp_dir).count() == 0

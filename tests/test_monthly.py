@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
+from chanlake.operators import reports
 from chanlake.operators.detections import RAW_DETECTION_COLUMNS
 from chanlake.plans import warehouse_jobs
 from chanlake.plans.lake_jobs import ingest_lake
@@ -62,11 +64,33 @@ def test_refreshes_equal_full_builds_and_replace_only_changed_months(spark, tmp_
         for name in ("dim_channels", "dim_dates"):
             assert sorted(map(tuple, warehouse.dimension(name).collect())) == sorted(map(tuple, full[name].collect()))
         replaced.append(changed)
+        assert sorted(map(tuple, warehouse.top_terms(20).collect())) == sorted(map(tuple, reports.top_terms(full["fct_messages"], 20).collect()))
+        assert sorted(map(repr, warehouse.image_category_counts().collect())) == sorted(map(repr, reports.image_category_counts(full["fct_image_detections"]).collect()))
     assert replaced[1] == {("fct_messages", "2025-03"), ("fct_image_detections", "2025-02"), ("fct_image_detections", "2025-05")}
     assert ("fct_messages", "2025-01") not in replaced[2] and ("fct_messages", "2025-03") in replaced[2]
     assert replaced[3] == set() and replaced[4] == {("fct_messages", "2027-01")}
 
 
+def test_merged_summaries_of_many_loads(spark):
+    # Made-up texts: few common terms among very many rare ones, more than a sketch tracks.
+    rng, word = random.Random(6), lambda kind, i: kind + "".join(chr(97 + int(d)) for d in str(i))  # terms are letters only
+    loads = [[(" ".join(word("common", int(rng.paretovariate(0.8))) if rng.random() < 0.5 else word("rare", rng.randrange(10**6)) for _ in range(40)),) for _ in range(500)]
+             for _ in range(4)]
+    frame = lambda rows: spark.createDataFrame(rows, "message_text string")
+    sketches = [reports.term_sketch(frame(rows)) for rows in loads]
+    merged = reports.merged_term_sketches(sketches[0].union(sketches[1]).union(sketches[2]).union(sketches[3]))
+    exact = Counter(x for rows in loads for (text,) in rows for x in text.split())
+    n, tenth = sum(exact.values()), exact.most_common(10)[-1][1]
+    got = {r.term: r.mention_count for r in reports.top_terms_of_sketch(merged, 10).collect()}
+    assert len(got) == 10 and all(abs(exact[t] - c) <= 0.001 * n and exact[t] >= tenth - 0.002 * n for t, c in got.items())
+    assert {t for t, c in exact.items() if c > tenth + 0.002 * n} <= set(got)
+
+    ids = [0, 1, -1, -32768, 32768, 32769, None, 2**40, 1]
+    days = [spark.createDataFrame([("a", "x", i) for i in ids[k::2]] + [(None, "y", None)], "channel_name string, image_category string, message_id long") for k in (0, 1)]
+    merged = reports.merged_category_bitmaps(reports.category_bitmaps(days[0]).union(reports.category_bitmaps(days[1])))
+    assert set(map(tuple, reports.category_counts_of_bitmaps(merged).collect())) == {("a", "x", 7), (None, "y", 0)}
+
+
 def test_second_refresh_of_the_same_tables(spark, data_root):
     got = warehouse_jobs.refresh_changed_months(spark, os.path.join(data_root, "sf0.001")).collect()
     assert {r.table_name for r in got} == {"fct_messages", "fct_image_detections"} and any(r.replaced for r in got)
