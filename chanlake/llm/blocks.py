@@ -32,6 +32,12 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n))), n
 
 
+def bucket_count(n_blocks: int) -> int:
+    """Into how many buckets blocks deal their keys. A bucket takes the keys of eight blocks, so that blocks send fewer and
+    fuller rows; of small tables it takes fewer, for the sake of parallel work."""
+    return max(min(n_blocks, 64), math.ceil(n_blocks / 8))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit names evenly (the finalizer of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

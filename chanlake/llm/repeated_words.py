@@ -8,7 +8,8 @@ symbols, so two equal passages get equal symbols inside, whatever surrounds them
 The job runs in three steps over the same blocks of documents:
 1. Every window of `window` words picks the highest symbol whose name the window alone decides. Blocks exchange the
    names of the picked symbols and learn which ones another document holds too.
-2. Windows with such a shared symbol may repeat: blocks exchange the names of these windows, with their smallest document.
+2. Windows with such a shared symbol may repeat: blocks exchange the names of these windows and learn the smallest document
+   that holds each. This also settles repeats inside one block.
 3. Each word covered by a window that a smaller document holds is removed.
 """
 
@@ -105,7 +106,7 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     empty result. Other columns are ignored.
     """
     rows, n = b.in_blocks(docs, id_col, text_col, block_bytes)
-    grouped = rows.groupBy("block")
+    grouped, buckets = rows.groupBy("block"), b.bucket_count(n)
 
     def windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, b.SpanNames, np.ndarray]:
         names, owner = word_names(*b.text_column(table))
@@ -115,7 +116,7 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ids = table.column("doc_id").to_numpy()
         _, owner, at, keys = windows(table)
         keep = np.r_[True, (keys[1:] != keys[:-1]) | (owner[at[1:]] != owner[at[:-1]])] if len(at) else np.zeros(0, bool)
-        return b.key_rows(table.column("block")[0].as_py(), b.owned_once(keys[keep], ids[owner[at[keep]]]), n)
+        return b.key_rows(table.column("block")[0].as_py(), b.owned_once(keys[keep], ids[owner[at[keep]]]), buckets)
 
     def send_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         out = {"bucket": [], "block": [], "keys": [], "docs": []}
@@ -123,28 +124,33 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             ids = table.column("doc_id").to_numpy()
             names, owner, at, keys = windows(table)
             at = at[b.is_in(keys & ~np.uint64(1), b.received(shared))]
-            found = b.SpanNames(names).of(at, at + window)
+            found = b.SpanNames(names).of(at, at + window) & ~np.uint64(1)
             order = np.argsort(found, kind="stable")
             found, who = found[order], ids[owner[at[order]]]
             first = b.first_of_runs(found)
             least = np.minimum.reduceat(who, first) if len(first) else who
-            for bucket, s in b.bucket_ranges(found[first], n):
-                for k, v in zip(out, (bucket, table.column("block")[0].as_py(), b.pack(found[first][s]), b.pack(least[s]))):
+            several = np.maximum.reduceat(who, first) != least if len(first) else np.zeros(0, bool)
+            found = found[first] | several.astype(np.uint64)
+            for bucket, s in b.bucket_ranges(found, buckets):
+                for k, v in zip(out, (bucket, table.column("block")[0].as_py(), b.pack(found[s]), b.pack(least[s]))):
                     out[k].append(v)
         return pa.table(out, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary())]))
 
     def held_before(table: pa.Table) -> pa.Table:
-        """Tell each block which of its windows a smaller document of another block holds."""
+        """Tell each block the smallest document with each of its windows, where a larger one of the block has it too."""
         parts = [b.unpack(x) for x in table.column("keys").to_pylist()]
         who = np.concatenate([b.unpack(x, np.int64) for x in table.column("docs").to_pylist()])
         keys = np.concatenate(parts)
-        order = np.argsort(keys, kind="stable")
-        first = b.first_of_runs(keys[order])
+        names = keys >> np.uint64(1)
+        order = np.argsort(names, kind="stable")
+        first = b.first_of_runs(names[order])
         least = np.empty(len(keys), np.int64)
         least[order] = np.repeat(np.minimum.reduceat(who[order], first), np.diff(np.r_[first, len(keys)]))
-        late, ends = least < who, np.cumsum([len(x) for x in parts])
+        late, ends = (least < who) | (keys & np.uint64(1) > 0), np.cumsum([len(x) for x in parts])
+        tell = [slice(e - len(x), e) for x, e in zip(parts, ends)]
         return pa.table({"bucket": table.column("bucket"), "block": table.column("block"),
-                         "keys": pa.array([b.pack(x[late[e - len(x):e]]) for x, e in zip(parts, ends)], pa.binary())})
+                         "keys": pa.array([b.pack(keys[s][late[s]] & ~np.uint64(1)) for s in tell], pa.binary()),
+                         "docs": pa.array([b.pack(least[s][late[s]]) for s in tell], pa.binary())})
 
     def remove(table: pa.Table, held: pa.Table) -> pa.Table:
         data, offsets = b.text_column(table)
@@ -152,14 +158,15 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         names, owner = word_names(data, offsets)
         at = np.arange(max(0, len(names) - window + 1))
         at = at[owner[at] == owner[at + window - 1]]
-        keys = b.SpanNames(names).of(at, at + window)
-        order = np.argsort(keys, kind="stable")
-        first = b.first_of_runs(keys[order])
-        who = ids[owner[at[order]]]
+        keys = b.SpanNames(names).of(at, at + window) & ~np.uint64(1)
+        told = [(b.unpack(k), b.unpack(d, np.int64)) for k, d in zip(held.column("keys").to_pylist(), held.column("docs").to_pylist()) if k]
         late = np.zeros(len(at), bool)
-        if len(at):
-            late[order] = who > np.repeat(np.minimum.reduceat(who, first), np.diff(np.r_[first, len(at)]))
-        late |= b.is_in(keys, b.received(held))
+        if told:
+            known, least = (np.concatenate(x) for x in zip(*told))
+            order = np.argsort(known)
+            known, least = known[order], least[order]
+            repeated = np.flatnonzero(b.is_in(keys, known))
+            late[repeated] = least[np.searchsorted(known, keys[repeated])] < ids[owner[at[repeated]]]
         gone = b.covered(at[late], window, len(names))
         bounds = np.searchsorted(owner, np.arange(len(ids) + 1))
         removed = np.r_[0, np.cumsum(gone)]
@@ -175,7 +182,7 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     shared = b.shared_keys(grouped.applyInArrow(send_symbols, b.KEYS_SCHEMA))
     sent = grouped.cogroup(shared.groupBy("block")).applyInArrow(send_windows, b.KEYS_SCHEMA + ", docs binary")
-    held = sent.groupBy("bucket").applyInArrow(held_before, b.KEYS_SCHEMA)
+    held = sent.groupBy("bucket").applyInArrow(held_before, b.KEYS_SCHEMA + ", docs binary")
     out = grouped.cogroup(held.groupBy("block")).applyInArrow(
         remove, "doc_id long, no_id boolean, n_words long, n_removed long, kept_text string")
     return out.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_words", "n_removed", "kept_text")
