@@ -12,11 +12,12 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,9 @@ from chanlake.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # published with the rank files
 SHORT = 64  # length of strings that are remembered
-REMEMBERED = 400_000
+PIECES = 250_000  # remembered in each worker
+PARTS = 100_000  # and of strings and pairs within pieces
+ROWS_AT_ONCE = 256
 LEAF = 4096  # tokens decoded at once
 
 
@@ -39,11 +42,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Remembered(dict):
     """Results of a function by its argument. All are forgotten when there are too many."""
 
-    def __init__(self, function: Callable):
-        self.function = function
+    def __init__(self, function: Callable, limit: int = PARTS):
+        self.function, self.limit = function, limit
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.limit:
             self.clear()
         found = self[key] = self.function(key)
         return found
@@ -58,7 +61,7 @@ class TreeTokens:
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks, self.split = ranks, regex.compile(split)
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.pieces = Remembered(self.packed)
+        self.pieces = Remembered(self.packed, PIECES)
         self.halves = Remembered(self.joined)
         self.windows = Remembered(self.merged)
         self.together = Remembered(self.stay)
@@ -150,10 +153,27 @@ def token_text(ids: Column, tokens: Broadcast) -> Column:
     return decode(ids)
 
 
+def round_trips(docs: DataFrame, tokens: Broadcast, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: doc_id, ids as `token_ids` gives them, and decoded, the bytes that these ids stand for.
+
+    Both happen in one Python worker, a few hundred texts at a time, so that memory stays small.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                ids = [tokens.value.encode(x.as_py() or "") for x in some.column(1)]
+                decoded = [tokens.value.decode(np.frombuffer(x, "<u4")) for x in ids]
+                yield pa.record_batch({"doc_id": some.column(0), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        run, "doc_id long, ids binary, decoded binary")
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the ids of every text of `documents`, by the ranks in the folder TOKENIZER_DIR, and of these ids decoded."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    tokens = spark.sparkContext.broadcast(TreeTokens(ranks))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", token_ids(F.col("text"), tokens).alias("ids"))
-    return docs.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(token_text(F.col("ids"), tokens), 256).alias("decoded_sha256"))
+    rows = round_trips(read_table(spark, tables_dir, "documents"), spark.sparkContext.broadcast(TreeTokens(ranks)))
+    return rows.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))

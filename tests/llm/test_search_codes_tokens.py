@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chanlake.llm import ranked_search
 from chanlake.llm.ranked_search import rank_documents
-from chanlake.llm.tree_tokens import SPLIT, TreeTokens, read_ranks, token_ids, token_text
+from chanlake.llm.tree_tokens import SPLIT, TreeTokens, read_ranks, round_trips, token_ids, token_text
 from chanlake.llm.vector_codes import Codebooks, distinct_parts, encode_vectors, nearest_entries, train_codebooks
 
 DOCS = "doc_id long, text string, score string, rank int"  # with names that the operators use themselves
@@ -124,4 +124,5 @@ def test_token_columns_take_odd_rows(spark, ranks):
     tokens = spark.sparkContext.broadcast(TreeTokens(ranks))
     docs = spark.createDataFrame(rows, DOCS).withColumn("ids", token_ids(F.col("text"), tokens)).withColumn("again", token_text(F.col("ids"), tokens))
     assert [(r.doc_id, bytes(r.again)) for r in docs.collect()] == [(r[0], (r[1] or "").encode()) for r in rows]
-    assert docs.limit(0).collect() == [] and [len(r.ids) for r in docs.where("doc_id = 2 or doc_id = 3").collect()] == [0, 0]
+    assert [(r.doc_id, r.ids, r.decoded) for r in round_trips(docs, tokens).collect()] == [(r.doc_id, r.ids, r.again) for r in docs.collect()]
+    assert docs.limit(0).collect() == [] == round_trips(docs.limit(0), tokens).collect() and [len(r.ids) for r in docs.where("doc_id = 2 or doc_id = 3").collect()] == [0, 0]
