@@ -191,6 +191,15 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str, cutoff="2025-01
     return found.withColumn("month", F.to_date("month"))
 
 
+def search_stored_messages(spark: SparkSession, tables_dir: str, query: str = "item_code", limit: int = 20, as_of=DEFAULT_RUN_TIME) -> DataFrame:
+    """Load the lake into a warehouse kept by the month, then search its messages through the index of their texts."""
+    root = new_run_folder(spark, "searched")
+    ingest_lake(spark, lake_files(spark, tables_dir), os.path.join(root, "raw_messages"), as_of, "first", os.path.join(root, "runs", "first"))
+    warehouse = MonthlyWarehouse(spark, root)
+    warehouse.refresh(as_of)
+    return warehouse.search_messages(query, limit)
+
+
 def collect_posts_to_warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
     """The whole chain from exported posts: land them as lake files, load those files, build and check the marts.
 
