@@ -38,26 +38,28 @@ def build_dim_dates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME
     return marts.dim_dates(staged_messages(spark, tables_dir, as_of, with_text=False))
 
 
-def _warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, label: str = "warehouse") -> dict:
-    out_dir = new_run_folder(spark, label)
-    return build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False),
-                           raw_detections(spark, tables_dir), out_dir, as_of)
+def _warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, target: str | None = None, with_detections: bool = True) -> dict:
+    """Build the marts and publish them under `target` (a new folder unless given) in place of the last build."""
+    build = new_build(spark, target or new_run_folder(spark, "warehouse"))
+    detections = raw_detections(spark, tables_dir) if with_detections else None
+    tables = build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False), detections, build, as_of)
+    publish(spark, build)
+    return tables
 
 
-def build_fct_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
-    """The message fact table, written with its dimensions; returns the stored facts."""
-    return build_warehouse(spark, raw_messages(spark, tables_dir, with_json=False), None,
-                           new_run_folder(spark, "warehouse"), as_of)["fct_messages"]
+def build_fct_messages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, target: str | None = None) -> DataFrame:
+    """The message fact table, published with its dimensions under `target`; returns the stored facts."""
+    return _warehouse(spark, tables_dir, as_of, target, with_detections=False)["fct_messages"]
 
 
-def build_fct_image_detections(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
-    """The detection fact table, written with the other marts; returns the stored facts."""
-    return _warehouse(spark, tables_dir, as_of)["fct_image_detections"]
+def build_fct_image_detections(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, target: str | None = None) -> DataFrame:
+    """The detection fact table, published with the other marts under `target`; returns the stored facts."""
+    return _warehouse(spark, tables_dir, as_of, target)["fct_image_detections"]
 
 
-def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:
-    """Rebuild all four marts from one staging set and report their row counts."""
-    return mart_sizes(_warehouse(spark, tables_dir, as_of))
+def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME, target: str | None = None) -> DataFrame:
+    """Rebuild all four marts from one staging set, publish them under `target` and report their row counts."""
+    return mart_sizes(_warehouse(spark, tables_dir, as_of, target))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_RUN_TIME) -> DataFrame:

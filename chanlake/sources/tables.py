@@ -34,6 +34,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_run(rows: DataFrame, table: str) -> DataFrame:
+    """Add rows to a table that has one folder for each run; returns them as stored. `read_runs` reads all runs."""
+    path = os.path.join(table, f"run_id={uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """Read a table with one partition per run; labels of runs stay text, whatever they look like."""
     guess = "spark.sql.sources.partitionColumnTypeInference.enabled"

@@ -7,6 +7,7 @@ import io
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from chanlake.operators import detections as det
 from chanlake.operators.inference import detect_objects
@@ -103,7 +104,12 @@ def test_csv_export_round_trip(spark, tmp_dir):
     files = _read_csv_files(out)
     assert all(f[0] == dcsv.CSV_HEADER.split(",") for f in files)
     written = sorted(tuple(r) for f in files for r in f[1:])
-    assert written == sorted(tuple(p) for p in parsed)
+    assert len(files) == 1 and written == sorted(tuple(p) for p in parsed)
+    odd = rows.unionByName(rows.withColumn("detected_class", F.lit(" a\rb\r\n#\\ "))).unionByName(rows.withColumn("image_path", F.lit("#")))
+    assert dcsv.write_detections_csv(odd, os.path.join(tmp_dir, "many"), rows_per_file=2)
+    assert len(glob.glob(os.path.join(tmp_dir, "many", "part-*.csv"))) == 3
+    back = [r.line for r in dcsv.written_lines(spark, os.path.join(tmp_dir, "many")).collect()]
+    assert sorted(back) == sorted(r.line for r in dcsv.csv_lines(odd).collect())
     assert not dcsv.write_detections_csv(rows.limit(0), os.path.join(tmp_dir, "none"))
     assert not os.path.exists(os.path.join(tmp_dir, "none"))
 
@@ -188,3 +194,23 @@ def test_reload_job_loads_good_files_only(spark, tmp_dir):
     assert sorted((r.file_name, r.line_no) for r in loaded) == [("ok.csv", 2), ("ok.csv", 3)]
     report = {r.file_name: tuple(r)[1:] for r in detection_jobs.export_load_report(spark, tmp_dir).collect()}
     assert report == {"ok.csv": (2, 2, False, None), "bad.csv": (1, 0, True, 2)}
+
+
+def test_jobs_add_to_a_lasting_target(spark, data_root, tmp_dir):
+    from chanlake.plans import detection_jobs, warehouse_jobs
+    from chanlake.sources.tables import current_build, read_runs
+    tables, target = os.path.join(data_root, "sf0.001"), os.path.join(tmp_dir, "detections")
+    stored, exports = [], []
+    for _ in range(2):
+        stored.append(detection_jobs.enrich_image_detections(spark, tables, target=target).count())
+        exports.append(current_build(spark, os.path.join(target, "exports")))
+    assert stored[0] == stored[1] > 0 and read_runs(spark, os.path.join(target, "raw_detections")).count() == 2 * stored[0]
+    assert exports[0] != exports[1] and len(glob.glob(os.path.join(exports[1], "detections_csv", "part-*.csv"))) == 1
+    assert dcsv.written_lines(spark, os.path.join(exports[1], "detections_csv")).count() == stored[0] + 1
+
+    marts = os.path.join(tmp_dir, "marts")
+    sizes = warehouse_jobs.refresh_warehouse(spark, tables, target=marts).collect()
+    before = current_build(spark, marts)
+    facts = warehouse_jobs.build_fct_messages(spark, tables, target=marts)
+    assert current_build(spark, marts) != before
+    assert facts.count() == dict(map(tuple, sizes))["fct_messages"] == spark.read.parquet(current_build(spark, marts) + "/fct_messages").count()
