@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.llm import blocks as b
+from chanlake.llm.components import saved
 
 WINDOW = 64
 BINS = 256
@@ -127,10 +128,9 @@ def fingerprint_columns(docs: DataFrame, columns: dict[str, str], pairs: dict[st
 
     `columns` maps a text column to the name of its fingerprint (base64 of its filters), `pairs` the name of a likeness
     to two text columns; the columns in `keep` stay. A null text is empty; an empty text has an empty fingerprint, which is
-    like another empty one only. Equal texts have equal fingerprints. Every row gives a row.
+    like another empty one only. Equal texts have equal fingerprints. Every row gives a row. The result is written to the
+    shared folder and read from there.
     """
-    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"  # rows hold several whole texts, so few go to Python at once
-    docs.sparkSession.conf.set(batch_rows, min(ROWS_AT_ONCE, int(docs.sparkSession.conf.get(batch_rows))))
     texts = sorted({*columns, *(x for p in pairs.values() for x in p)})
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     kept = docs.select(*keep)
@@ -148,4 +148,11 @@ def fingerprint_columns(docs: DataFrame, columns: dict[str, str], pairs: dict[st
                 out += [pa.array([likeness(found[x], found[y]) for x, y in zip(own[p], own[q])], pa.float64()) for p, q in pairs.values()]
                 yield pa.record_batch(out, [*keep, *columns.values(), *pairs])
 
-    return docs.select(*keep, *[F.coalesce(F.col(x).cast("string"), F.lit("")).cast("binary").alias(x) for x in texts]).mapInArrow(run, schema)
+    rows = docs.select(*keep, *[F.coalesce(F.col(x).cast("string"), F.lit("")).cast("binary").alias(x) for x in texts]).mapInArrow(run, schema)
+    conf, batch_rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(batch_rows)
+    conf.set(batch_rows, min(ROWS_AT_ONCE, int(before)))  # rows hold several whole texts, so few go to Python at once
+    try:
+        return saved(rows, "fingerprints")
+    finally:
+        conf.set(batch_rows, before)

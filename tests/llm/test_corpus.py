@@ -81,8 +81,11 @@ def test_fingerprints(spark):
     assert abs(entropy_bins(np.frombuffer(texts[0], np.uint8))[100] / (BINS - 1) - -(share * np.log2(share)).sum() / 6) < 0.01
     one, two, *_ = prints = digests([*texts, b"", texts[0][:1500] + texts[1][:1500]], np.arange(BINS))
     assert likeness(one, prints[-1]) > 0.3 > 0.1 > likeness(one, two) and likeness(one, one) == 1 and likeness(prints[4], one) == 0
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     rows = fingerprint_columns(spark.createDataFrame(ODD, SCHEMA), {"text": "print"}, {"near": ("text", "score")}, np.arange(BINS), ["doc_id"]).collect()
     assert len(rows) == len(ODD) and {r.near for r in rows if r.doc_id in (1, 2)} == {1.0}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
+    assert fingerprint_columns(spark.createDataFrame([], SCHEMA), {"text": "print"}, {}, np.arange(BINS), ["doc_id"]).count() == 0
 
 
 def test_classifiers_learn_and_take_odd_rows(spark):
