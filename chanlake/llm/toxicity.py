@@ -29,6 +29,24 @@ OFTEN, FEW = 0.03, 5  # share of toxic texts from which the lowest log odds suff
 NEAR = 2  # neutral words on either side of a suspicious one that belong to its sequence
 STRETCH = 24
 _WORD = re.compile(rb"[^ ]+")
+# A character of a script without spaces between words, in UTF-8: Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+_CLOSE = rb"(?:(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x81-\x83\x90-\xbf]|[\xe4-\xe9].).)"
+_CLOSE_CHARACTER = re.compile(_CLOSE, re.DOTALL)
+_CLOSE_OR_WORD = re.compile(rb"(?=(%b{1,2}))%b|(?:(?!%b)[^ ])+" % (_CLOSE, _CLOSE, _CLOSE), re.DOTALL)
+
+
+def word_places(data: bytes) -> list[tuple[int, int]]:
+    """Where the words begin and end. In scripts without spaces, each character and the next one are a word."""
+    if data.isascii() or not _CLOSE_CHARACTER.search(data):
+        return [m.span() for m in _WORD.finditer(data)]
+    return [m.span(m.lastindex or 0) for m in _CLOSE_OR_WORD.finditer(data)]
+
+
+def words_of(text: str) -> list[bytes]:
+    data = text.encode("utf-8", "replace").translate(WORD_BYTES)
+    if data.isascii() or not _CLOSE_CHARACTER.search(data):
+        return data.split()
+    return [data[start:end] for start, end in word_places(data)]
 
 
 @dataclass
@@ -71,8 +89,7 @@ class ToxicityModel:
 
         Without any suspicious word it is 0, however many labels are toxic: a high share of them alone condemns no text.
         """
-        data = (text or "").encode("utf-8", "replace").translate(WORD_BYTES)
-        found = self.features(data.split())
+        found = self.features(words_of(text or ""))
         if not found:
             return 0.0, []
         at, seen, inside = sequences(found)
@@ -81,10 +98,10 @@ class ToxicityModel:
         bad = set(at[inside & (toxic >= 0.5)].tolist())
         raw = (text or "").encode("utf-8", "replace")
         last = chars = 0
-        for i, m in enumerate(_WORD.finditer(data)) if bad else ():
+        for i, (start, end) in enumerate(word_places(raw.translate(WORD_BYTES))) if bad else ():
             if i in bad:
-                chars, last = chars + len(raw[last:m.start()].decode("utf-8", "replace")), m.start()
-                spans.append((chars, chars + len(raw[m.start():m.end()].decode("utf-8", "replace"))))
+                chars, last = chars + len(raw[last:start].decode("utf-8", "replace")), start
+                spans.append((chars, chars + len(raw[start:end].decode("utf-8", "replace"))))
         return 1 / (1 + float(np.exp(-np.clip(self.slope * np.log1p(total) + self.shift, -30, 30)))), spans
 
 
@@ -116,7 +133,7 @@ def learn_lexicon(rows: DataFrame) -> dict[bytes, int]:
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = set(text.as_py().encode("utf-8", "replace").translate(WORD_BYTES).split())
+                words = set(words_of(text.as_py()))
                 found = list({w[:n] for w in words for n in range(min(HEAD, len(w)), min(LONGEST, len(w)) + 1)}) + [b""]
                 yield pa.record_batch({"start": pa.array(found, pa.binary()), "label": pa.array([label] * len(found), pa.int32())})
 
@@ -141,7 +158,7 @@ def train_toxicity_model(rows: DataFrame, text_col: str = "text", label_col: str
 
     def suspicious(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(x.as_py().encode("utf-8", "replace").translate(WORD_BYTES).split()) for x in batch.column(0)]
+            found = [model.features(words_of(x.as_py())) for x in batch.column(0)]
             yield pa.record_batch({"at": pa.array([list(x) for x in found], pa.list_(pa.int64())), "feature": pa.array([list(x.values()) for x in found], pa.list_(pa.int64())),
                                    "label": batch.column(1)})
 

@@ -156,3 +156,28 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root, tokenizer_pat
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0.6 * docs.count() < kept.count() <= docs.count(), name
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_insults_are_found_in_text_without_spaces(spark):
+    # Made-up texts of random Chinese characters; three made-up "insults" of two characters stand in the toxic ones.
+    rng = np.random.default_rng(8)
+    insults = ("齉齾", "龘靐", "爩麤")
+
+    def text(toxic: bool) -> str:
+        chars = "".join(map(chr, 0x4E00 + rng.integers(0, 600, 80)))
+        cut = int(rng.integers(1, 79))
+        return chars[:cut] + (insults[rng.integers(3)] if toxic else "") + chars[cut:] + "。"
+
+    model = toxicity.train_toxicity_model(spark.createDataFrame([(text(i % 4 == 0), int(i % 4 == 0)) for i in range(800)], "text string, label int"))
+    bad, good = [text(True) for _ in range(100)], [text(False) for _ in range(100)]
+    scored = [model.score(x) for x in bad]
+    assert sum(score >= 0.3 for score, _ in scored) >= 95 and sum(model.score(x)[0] >= 0.3 for x in good) <= 5
+    assert sum(any(x[s:e] in insults for s, e in spans) for x, (_, spans) in zip(bad, scored)) >= 95
+
+
+def test_words_of_mixed_scripts():
+    text = "Ab 我们c, 3日 ça"
+    words = [w.decode() for w in toxicity.words_of(text)]
+    assert words == ["ab", "我们", "们", "c", "3", "日", "ça"]
+    data = text.lower().encode()
+    assert [data[s:e].decode() for s, e in toxicity.word_places(data.replace(b",", b" "))] == words
