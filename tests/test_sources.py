@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chanlake.operators import lake, quality
 from chanlake.sources.images import read_image_directory
-from chanlake.sources.lake import read_lake_directory, write_message_lake
+from chanlake.sources.lake import lake_file_rows, read_lake_directory, write_message_lake
 from chanlake.operators.detections import scan_images
 
 T = dt.datetime
@@ -42,6 +42,32 @@ def test_lake_round_trip_and_rerun_replaces_day(spark, tmp_dir):
     assert sorted(r.message_id for r in again.collect()) == [1, 5]
 
 
+def test_lake_has_one_file_for_each_day_and_channel(spark, tmp_dir):
+    # Made-up channels for the test, with names that file systems, patterns or readers would take in another way.
+    slugs = ["_a", ".b", "c/d", "e:f*?", "100%_[x]", "@ጤና 💊", "k=v"]
+    recs = _records(spark).where("message_id < 5").drop("channel_slug").crossJoin(spark.createDataFrame([(s,) for s in slugs], "channel_slug string"))
+    recs = recs.withColumn("channel_name", F.col("channel_slug"))
+    write_message_lake(recs, tmp_dir)
+    assert os.listdir(tmp_dir) == ["scrape_date=2025-01-01"]  # no folder for each channel, and no checksum files
+    names = os.listdir(os.path.join(tmp_dir, "scrape_date=2025-01-01"))
+    assert len(names) == len(slugs) and all(name.endswith(".json") for name in names)
+    text = spark.read.option("recursiveFileLookup", "true").text(tmp_dir, wholetext=True)
+    files = read_lake_directory(spark, tmp_dir)
+    assert sorted(map(tuple, files.drop("written_at").collect())) == sorted(map(tuple, lake_file_rows(text).drop("written_at").collect()))
+    back = lake.lake_records(lake.typed_lake_files(files), accepted_only=True).collect()
+    assert sorted((r.channel_name, r.source_pos, r.message_id) for r in back) == sorted((s, 2 - i, i) for s in slugs for i in (1, 2))
+
+
+def test_lake_with_channel_folders_stays_in_that_form(spark, tmp_dir):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", f"file://{tmp_dir}")
+    write_message_lake(_records(spark), "viewfs://lake/in")
+    for root in ("viewfs://lake/in", tmp_dir):
+        write_message_lake(_records(spark).where("message_id = 1"), root)
+        assert sorted(os.listdir(os.path.join(tmp_dir, "scrape_date=2025-01-01"))) == ["channel_slug=nova_pharma"]
+        back = lake.lake_records(lake.typed_lake_files(read_lake_directory(spark, root)), accepted_only=True)
+        assert sorted(r.message_id for r in back.collect()) == [1, 5]
+
+
 def test_collector_format_files(spark, tmp_dir):
     day = os.path.join(tmp_dir, "lake", "2024-11-03")
     os.makedirs(day)
