@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chanlake.operators import lake, quality
 from chanlake.sources.images import read_image_directory
 from chanlake.sources.lake import lake_file_rows, read_lake_directory, write_message_lake
+from chanlake.sources.tables import task_count
 from chanlake.operators.detections import scan_images
 
 T = dt.datetime
@@ -58,6 +59,19 @@ def test_lake_has_one_file_for_each_day_and_channel(spark, tmp_dir):
     assert sorted((r.channel_name, r.source_pos, r.message_id) for r in back) == sorted((s, 2 - i, i) for s in slugs for i in (1, 2))
 
 
+def test_number_of_tasks_does_not_grow_with_the_files_of_a_lake(spark, tmp_dir):
+    # Made-up lake for the test: many small files of one day, an empty one and a hidden one.
+    day = os.path.join(tmp_dir, "2025-01-01")
+    os.makedirs(day)
+    bodies = {f"{i}.json": f'[{{"message_id": {i}}}]' for i in range(600)}
+    for name, body in (bodies | {"empty.json": "", ".hidden.json": "[]"}).items():
+        with open(os.path.join(day, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    files = read_lake_directory(spark, tmp_dir)
+    assert files.rdd.getNumPartitions() <= task_count(spark)
+    assert sorted((os.path.basename(r.file_path), r.body) for r in files.collect()) == sorted(bodies.items())
+
+
 def test_lake_with_channel_folders_stays_in_that_form(spark, tmp_dir):
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", f"file://{tmp_dir}")
     write_message_lake(_records(spark), "viewfs://lake/in")
